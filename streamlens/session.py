@@ -8,6 +8,7 @@ path (HDFS, S3, ...) so that any executor and a restarted driver can read it.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,12 +45,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
-    Raises when the session names none: jobs never fall back to a folder on
-    the local disk of one machine.
+    On a cluster it raises when the session names none: jobs never fall back
+    to a folder on the local disk of one machine. A ``local[...]`` master runs
+    everything on one machine, so there a fresh temporary folder is set as
+    the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stream jobs")
+        root = tempfile.mkdtemp(prefix="streamlens-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
