@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamlens.functions.formatting import ranked_label
 from streamlens.functions.parsing import parse_order_line
@@ -31,6 +32,25 @@ SHORT_DELAY_S = 5
 
 ARRIVAL_ORDER = ["received_at", "line_id"]
 
+TOTALS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amt", T.DoubleType()),
+    T.StructField("orders", T.LongType()),
+    T.StructField("time", T.LongType()),
+])
+RANKED_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("rank", T.IntegerType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("amt", T.DoubleType()),
+    T.StructField("time", T.LongType()),
+    T.StructField("label_start", T.TimestampType()),
+    T.StructField("label_end", T.TimestampType()),
+])
+
 ORDER_COLUMNS = ["line_id", "received_at", "user_id", "amt", "event_seconds", "event_time"]
 REJECT_COLUMNS = ["line_id", "received_at", "line", "reason"]
 TOTAL_COLUMNS = ["window_start", "window_end", "user_id", "amt", "orders", "time"]
@@ -90,14 +110,22 @@ def write_order_ingest(spark: SparkSession, tables_dir: str, orders_out: str, re
 
 # ---------------------------------------------------------------- windows and ranking
 
+def window_totals(pairs: DataFrame) -> DataFrame:
+    """Sum (order, window) pairs per window and buyer: exact total, count, first-arrived time."""
+    return (pairs.groupBy("window_start", "window_end", "user_id")
+                 .agg(F.sum("amt_exact").alias("amt_exact"),
+                      F.count(F.lit(1)).alias("orders"),
+                      F.min_by("event_seconds", F.struct(*ARRIVAL_ORDER)).alias("time")))
+
+
 def user_window_totals(orders: DataFrame, size_s: int = WINDOW_SIZE_S,
                        slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
     """Per window and buyer: exact total, order count, first-arrived order's time."""
-    windowed = sliding_windows(orders, "event_seconds", size_s, slide_s)
-    return (windowed.groupBy("window_start", "window_end", "user_id")
-                    .agg(F.sum("amt_exact").alias("amt_exact"),
-                         F.count(F.lit(1)).alias("orders"),
-                         F.min_by("event_seconds", F.struct(*ARRIVAL_ORDER)).alias("time")))
+    return window_totals(sliding_windows(orders, "event_seconds", size_s, slide_s))
+
+
+def totals_output(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("amt", F.col("amt_exact").cast("double")).select(*TOTAL_COLUMNS)
 
 
 def _with_labels(ranked: DataFrame, slide_s: int) -> DataFrame:
@@ -128,8 +156,7 @@ def top_spenders(totals: DataFrame, n: int = TOP_N, ties: str = "distinct",
 
 def sliding_user_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per buyer and sliding window: total, order count and first-arrived time."""
-    totals = user_window_totals(orders_table(spark, tables_dir))
-    return totals.withColumn("amt", F.col("amt_exact").cast("double")).select(*TOTAL_COLUMNS)
+    return totals_output(user_window_totals(orders_table(spark, tables_dir)))
 
 
 def sliding_top_two(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -134,3 +134,55 @@ SELECT make_timestamp(hour_us) AS hour, count(*) AS deliveries,
        count(*) FILTER (WHERE first_end_ms <= max_before_ms - 5000000) AS late_5000s
 FROM flagged GROUP BY hour_us
 """
+
+
+def _counted_top_two(delay_ms: int) -> str:
+    """Top two over the (delivery, window) pairs a watermark with this delay keeps."""
+    return "WITH " + _MARKED + f""",
+windowed AS (
+  SELECT m.*, (event_seconds - ((event_seconds % 5) + 5) % 5) - k * 5 AS ws
+  FROM marked m CROSS JOIN (VALUES (0), (1)) AS shifts(k)
+),
+counted AS (
+  SELECT * FROM windowed
+  WHERE max_before_ms IS NULL OR (ws + 10) * 1000 > max_before_ms - {delay_ms}
+),
+totals AS (
+  SELECT ws, user_id, sum(amt_exact) AS amt_exact, count(*) AS orders,
+         first(event_seconds ORDER BY received_at, line_id) AS time
+  FROM counted GROUP BY ws, user_id
+),
+collapsed AS (
+  SELECT ws, amt_exact, min(user_id) AS user_id, arg_min(time, user_id) AS time
+  FROM totals GROUP BY ws, amt_exact
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ws ORDER BY amt_exact DESC) AS rnk FROM collapsed
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       CAST(rnk AS INTEGER) AS rank, user_id, CAST(amt_exact AS DOUBLE) AS amt, time,
+       make_timestamp((ws + 5) * 1000000) AS label_start, make_timestamp((ws + 10) * 1000000) AS label_end
+FROM ranked WHERE rnk <= 2
+"""
+
+
+TOP_SPENDERS_STREAM = _counted_top_two(5000000)
+TOP_SPENDERS_STREAM_SHORT_DELAY = _counted_top_two(5000)
+TOP_SPENDERS_RESUME = TOP_SPENDERS_STREAM
+
+SLIDING_USER_TOTALS_STREAM = "WITH " + _MARKED + """,
+windowed AS (
+  SELECT m.*, (event_seconds - ((event_seconds % 5) + 5) % 5) - k * 5 AS ws
+  FROM marked m CROSS JOIN (VALUES (0), (1)) AS shifts(k)
+),
+counted AS (
+  SELECT * FROM windowed
+  WHERE max_before_ms IS NULL OR (ws + 10) * 1000 > max_before_ms - 5000000
+)
+SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 10) * 1000000) AS window_end,
+       user_id, CAST(sum(amt_exact) AS DOUBLE) AS amt, count(*) AS orders,
+       first(event_seconds ORDER BY received_at, line_id) AS time
+FROM counted GROUP BY ws, user_id
+"""
+
+ORDER_LINE_INGEST_STREAM = ORDER_LINE_INGEST
