@@ -118,3 +118,13 @@ FROM {name} GROUP BY line_id HAVING count(*) > 1
 
 REDELIVERY_AUDIT = " UNION ALL ".join(_AUDIT_ONE.format(name=n) for n in
                                       ("order_lines", "text_lines", "timed_lines"))
+
+ITEM_SPLIT_JOIN_STREAM = """
+SELECT o.item_id AS odd_id, o.name AS odd_name, e.item_id AS even_id, e.name AS even_name, true AS is_insert
+FROM item_feed o JOIN item_feed e ON o.name = e.name
+WHERE o.item_id % 2 <> 0 AND e.item_id % 2 = 0
+"""
+
+HAT_PAIR_ALERT_STREAM = HAT_PAIRS
+HAT_PAIRS_BY_USER_STREAM = HAT_PAIRS_BY_USER
+COUNT_WINDOW_AVERAGE_STREAM = COUNT_WINDOW_AVERAGE_TTL

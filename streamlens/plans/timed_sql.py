@@ -92,3 +92,23 @@ SELECT key, make_timestamp(ws * 1000000) AS window_start, count(*) AS elements,
          AS summary
 FROM events GROUP BY key, ws
 """
+
+TIMED_EVENT_TIMER_STREAM = "WITH " + _EVENTS + """
+SELECT line_id, key, event_seconds FROM events
+"""
+
+TIMED_WINDOW_MIN_STREAM = "WITH " + _EVENTS + """,
+marked AS (
+  SELECT *, greatest(0, max(event_seconds * 1000) OVER (ORDER BY received_at, line_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 5000 AS watermark_ms,
+         count(*) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM events
+),
+counted AS (SELECT * FROM marked WHERE earlier = 0 OR (ws + 5) * 1000 > watermark_ms)
+SELECT key, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 5) * 1000000) AS window_end,
+       min(event_seconds) AS min_seconds,
+       'Key :' || key || ' Window :TimeWindow{start=' || CAST(ws * 1000 AS VARCHAR) || ', end='
+         || CAST((ws + 5) * 1000 AS VARCHAR) || '} elements :(' || key || ',' || CAST(min(event_seconds) AS VARCHAR)
+         || ')' AS summary
+FROM counted GROUP BY key, ws
+"""

@@ -51,3 +51,5 @@ SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 30000000) AS wind
        CAST(rnk AS INTEGER) AS rank, word, frequency
 FROM ranked WHERE rnk <= 2
 """
+
+ARRIVAL_WINDOW_WORD_COUNT_STREAM = ARRIVAL_WINDOW_WORD_COUNT

@@ -12,6 +12,7 @@ same jobs read the live landing folder instead.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 
 from streamlens.operators.sequence import CHUNK, arrival_chunks
 
+# Arrival time of the end-of-input marker: the last second of year 9999.
+END_OF_INPUT = datetime.datetime(9999, 12, 31, 23, 59, 59, tzinfo=datetime.timezone.utc)
+
 
 class ArrivalReplay:
     def __init__(self, df: DataFrame, ts_col: str, slices: int, folder: str,
@@ -40,6 +44,18 @@ class ArrivalReplay:
         part = self.spark.read.schema(self.schema).parquet(os.path.join(self.staged, f"{CHUNK}={k}"))
         part.write.mode("append").parquet(self.input)
 
+    def publish_end(self, ts_col: str) -> None:
+        """Append the end-of-input marker: a row whose only value is a far-future arrival time.
+
+        It moves an arrival-time watermark past every window so that
+        append-mode window aggregations emit the last windows. Every other
+        column is null, so the marker contributes nothing to what is counted.
+        """
+        marker = self.spark.createDataFrame([(END_OF_INPUT,)], f"{ts_col} timestamp")
+        row = marker.select(*[F.col(ts_col) if f.name == ts_col else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in self.schema.fields])
+        row.write.mode("append").parquet(self.input)
+
     def stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
         if max_files_per_trigger:
