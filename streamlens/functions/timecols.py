@@ -8,6 +8,8 @@ time zone.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def seconds_to_ts(seconds) -> Column:
 
 def plus_seconds(ts, seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(seconds * US_PER_SECOND))
+
+
+def arrival_key(ts, id_col) -> Column:
+    """One sortable value ordering rows like ``(ts, id)``: ``micros * 2^64 + (id + 2^63)``.
+
+    It is a ``decimal(38,0)``, a fixed-width value, so ``min_by`` and
+    ``max_by`` over it keep hash aggregation (a struct ordering key would
+    force a sort-based aggregation). Exact for any 64-bit id and any
+    timestamp in years 1 to 9999.
+    """
+    us = F.unix_micros(_col(ts)).cast("decimal(38,0)")
+    shifted = _col(id_col).cast("decimal(38,0)") + F.lit(Decimal(2 ** 63))
+    return (us * F.lit(Decimal(2 ** 64)) + shifted).cast("decimal(38,0)")

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from streamlens.functions.formatting import ranked_label
 from streamlens.functions.parsing import parse_order_line
-from streamlens.functions.timecols import US_PER_SECOND, epoch_ms, floor_seconds, hour_of, seconds_to_ts
+from streamlens.functions.timecols import US_PER_SECOND, arrival_key, epoch_ms, floor_seconds, hour_of, seconds_to_ts
 from streamlens.operators.lateness import max_event_before
 from streamlens.operators.ranking import top_n, top_n_distinct
 from streamlens.operators.windows import sliding_windows
@@ -115,7 +115,7 @@ def window_totals(pairs: DataFrame) -> DataFrame:
     return (pairs.groupBy("window_start", "window_end", "user_id")
                  .agg(F.sum("amt_exact").alias("amt_exact"),
                       F.count(F.lit(1)).alias("orders"),
-                      F.min_by("event_seconds", F.struct(*ARRIVAL_ORDER)).alias("time")))
+                      F.min_by("event_seconds", arrival_key("received_at", "line_id")).alias("time")))
 
 
 def user_window_totals(orders: DataFrame, size_s: int = WINDOW_SIZE_S,
