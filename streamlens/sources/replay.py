@@ -14,24 +14,36 @@ from __future__ import annotations
 
 import datetime
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.operators.sequence import CHUNK, arrival_chunks
 
+# A slice count, or the cut times where new slices start.
+Slices = int | Sequence[datetime.datetime]
+
 # Arrival time of the end-of-input marker: the last second of year 9999.
 END_OF_INPUT = datetime.datetime(9999, 12, 31, 23, 59, 59, tzinfo=datetime.timezone.utc)
 
 
 class ArrivalReplay:
-    def __init__(self, df: DataFrame, ts_col: str, slices: int, folder: str,
+    """``slices`` is a slice count (cut at arrival quantiles) or a list of cut
+    times: each cut starts a new slice, so a test can place micro-batch
+    boundaries exactly (inside a pair, a match or a window)."""
+
+    def __init__(self, df: DataFrame, ts_col: str, slices: Slices, folder: str,
                  sample: DataFrame | None = None):
         self.spark: SparkSession = df.sparkSession
         self.schema = df.schema
         self.staged = os.path.join(folder, "staged")
         self.input = os.path.join(folder, "input")
-        chunked = arrival_chunks(df, ts_col, slices, sample)
+        if isinstance(slices, int):
+            chunked = arrival_chunks(df, ts_col, slices, sample)
+        else:
+            slice_no = sum((F.col(ts_col) >= F.lit(cut)).cast("int") for cut in slices) if slices else F.lit(0)
+            chunked = df.withColumn(CHUNK, slice_no)
         chunked.write.mode("overwrite").partitionBy(CHUNK).parquet(self.staged)
         present = self.spark.read.parquet(self.staged).select(CHUNK).distinct().collect()
         self.slices = sorted(r[0] for r in present)

@@ -26,7 +26,7 @@ from streamlens.functions.formatting import HAT, HAT_ALERT_SUFFIX
 from streamlens.plans import browse as batch
 from streamlens.session import work_dir
 from streamlens.sources import load_table
-from streamlens.sources.replay import ArrivalReplay
+from streamlens.sources.replay import ArrivalReplay, Slices
 from streamlens.streaming.runner import BatchTable, run_replay
 
 DEFAULT_SLICES = 4
@@ -78,7 +78,7 @@ def user_hat_pairs(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 
 
 def hat_pairs_by_user_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                             slices: int = DEFAULT_SLICES) -> DataFrame:
+                             slices: Slices = DEFAULT_SLICES) -> DataFrame:
     """Per-user hat alerts from the browse stream, across micro-batch boundaries."""
     folder = folder or work_dir(spark, "hat_pairs_by_user_stream")
     raw = load_table(spark, tables_dir, "browse_events")
@@ -123,7 +123,7 @@ class UnkeyedHatAlerts:
 
 
 def hat_pair_alert_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                          slices: int = DEFAULT_SLICES) -> DataFrame:
+                          slices: Slices = DEFAULT_SLICES) -> DataFrame:
     """Unkeyed hat alerts from the browse stream, across micro-batch boundaries."""
     folder = folder or work_dir(spark, "hat_pair_alert_stream")
     raw = load_table(spark, tables_dir, "browse_events")

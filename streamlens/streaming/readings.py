@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from streamlens.plans.readings import PAIR, TTL_S
 from streamlens.session import work_dir
 from streamlens.sources import load_table
-from streamlens.sources.replay import ArrivalReplay
+from streamlens.sources.replay import ArrivalReplay, Slices
 from streamlens.streaming.runner import run_replay
 
 DEFAULT_SLICES = 4
@@ -93,7 +93,7 @@ def _key_pairs(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def count_window_average_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                                slices: int = DEFAULT_SLICES) -> DataFrame:
+                                slices: Slices = DEFAULT_SLICES) -> DataFrame:
     """Pair averages per key from the reading stream, waiting readings expiring after 10 s."""
     folder = folder or work_dir(spark, "count_window_average_stream")
     raw = load_table(spark, tables_dir, "keyed_values")

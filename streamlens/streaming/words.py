@@ -22,7 +22,7 @@ from streamlens.functions.text import tokens
 from streamlens.plans.words import ARRIVAL_WINDOW_S
 from streamlens.session import work_dir
 from streamlens.sources import load_table
-from streamlens.sources.replay import ArrivalReplay
+from streamlens.sources.replay import ArrivalReplay, Slices
 from streamlens.streaming.runner import BatchTable, run_replay
 
 # How long a redelivered copy may trail its original in arrival time.
@@ -41,7 +41,7 @@ def window_word_counts(lines: DataFrame, ts_col: str = "received_at", size_s: in
 
 
 def run_window_word_count_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                                 slices: int = DEFAULT_SLICES) -> DataFrame:
+                                 slices: Slices = DEFAULT_SLICES) -> DataFrame:
     folder = folder or work_dir(spark, "arrival_window_word_count_stream")
     raw = load_table(spark, tables_dir, "text_lines")
     replay = ArrivalReplay(raw, "received_at", slices, os.path.join(folder, "replay"),
@@ -75,7 +75,7 @@ def arrival_window_word_count_stream(spark: SparkSession, tables_dir: str) -> Da
 
 
 def wallclock_window_word_count(spark: SparkSession, tables_dir: str, folder: str | None = None,
-                                slices: int = DEFAULT_SLICES) -> DataFrame:
+                                slices: Slices = DEFAULT_SLICES) -> DataFrame:
     """Word count per 30-second window of Spark's processing time.
 
     Lines are stamped with ``current_timestamp()`` as they are read and
