@@ -45,12 +45,16 @@ class ArrivalReplay:
             slice_no = sum((F.col(ts_col) >= F.lit(cut)).cast("int") for cut in slices) if slices else F.lit(0)
             chunked = df.withColumn(CHUNK, slice_no)
         chunked.write.mode("overwrite").partitionBy(CHUNK).parquet(self.staged)
-        present = self.spark.read.parquet(self.staged).select(CHUNK).distinct().collect()
-        self.slices = sorted(r[0] for r in present)
+        counts = self.spark.read.parquet(self.staged).groupBy(CHUNK).count().collect()
+        self.rows = {r[0]: r[1] for r in counts}
+        self.slices = sorted(self.rows)
         # An empty input folder with the schema, so a stream can start before
         # the first slice lands.
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.input)
 
+    def slice_rows(self, k: int) -> int:
+        return self.rows[k]
+
     def publish(self, k: int) -> None:
         """Append slice ``k`` to the input folder."""
         part = self.spark.read.schema(self.schema).parquet(os.path.join(self.staged, f"{CHUNK}={k}"))
