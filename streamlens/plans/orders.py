@@ -245,3 +245,10 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
                           F.col("_q")[0].alias("lag_p50"),
                           F.col("_q")[1].alias("lag_p90"),
                           F.col("_q")[2].alias("lag_p99")))
+
+
+def order_rejects_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour and reject reason: how many order deliveries were quarantined."""
+    rejects = order_line_rejects(spark, tables_dir)
+    return (rejects.groupBy(hour_of("received_at").alias("hour"), "reason")
+                   .agg(F.count(F.lit(1)).alias("deliveries")))

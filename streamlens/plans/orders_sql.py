@@ -186,3 +186,9 @@ FROM counted GROUP BY ws, user_id
 """
 
 ORDER_LINE_INGEST_STREAM = ORDER_LINE_INGEST
+
+ORDER_REJECTS_BY_HOUR = "WITH " + _ORDERS + """
+SELECT make_timestamp(epoch_us(received_at) - ((epoch_us(received_at) % 3600000000) + 3600000000) % 3600000000)
+         AS hour, reason, count(*) AS deliveries
+FROM parsed WHERE reason IS NOT NULL GROUP BY ALL
+"""

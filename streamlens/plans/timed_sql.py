@@ -112,3 +112,14 @@ SELECT key, make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 5
          || ')' AS summary
 FROM counted GROUP BY key, ws
 """
+
+LATE_TIMED_SHARE_BY_KEY = "WITH " + _EVENTS + """,
+marked AS (
+  SELECT *, greatest(0, max(event_seconds * 1000) OVER (ORDER BY received_at, line_id
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) - 5000 AS watermark_ms,
+         count(*) OVER (ORDER BY received_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM events
+)
+SELECT key, count(*) AS deliveries, count(*) FILTER (WHERE earlier > 0 AND (ws + 5) * 1000 <= watermark_ms) AS late
+FROM marked GROUP BY key
+"""
