@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.functions.timecols import arrival_key
 from streamlens.operators.pairing import count_window_average as pair_averages
 from streamlens.sources import load_table
 
@@ -44,7 +45,8 @@ def count_window_average_ttl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pending_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key with an odd count of readings, the last reading (left waiting)."""
     readings = keyed_values(spark, tables_dir).where(F.col("value").isNotNull())
-    last = F.max_by(F.struct("seq", "value", "received_at"), F.struct(*ARRIVAL_ORDER))
-    per_key = readings.groupBy("key_id").agg(F.count(F.lit(1)).alias("_n"), last.alias("_last"))
-    return (per_key.where(F.col("_n") % 2 == 1)
-                   .select("key_id", "_last.seq", "_last.value", "_last.received_at"))
+    order = arrival_key("received_at", "seq")
+    per_key = readings.groupBy("key_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.max_by(c, order).alias(c) for c in ("seq", "value", "received_at")])
+    return per_key.where(F.col("_n") % 2 == 1).select("key_id", "seq", "value", "received_at")
