@@ -78,8 +78,3 @@ class ArrivalReplay:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.input)
 
-
-def slice_of(df: DataFrame, ts_col: str, lo_us: int, hi_us: int) -> DataFrame:
-    """Rows whose arrival time lies in ``[lo_us, hi_us)`` microseconds."""
-    us = F.unix_micros(F.col(ts_col))
-    return df.where((us >= lo_us) & (us < hi_us))
