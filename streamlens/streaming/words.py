@@ -105,7 +105,7 @@ def wallclock_window_word_count(spark: SparkSession, tables_dir: str, folder: st
                 .option("checkpointLocation", os.path.join(folder, "checkpoint")).start())
 
     run_replay(start, replay)
-    written = spark.read.parquet(table.path)
+    written = table.read_all()
     latest = written.groupBy("window_start", "window_end", "word").agg(
         F.max_by("frequency", "batch_id").alias("frequency"))
     return latest
