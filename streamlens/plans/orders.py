@@ -252,3 +252,11 @@ def order_rejects_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = order_line_rejects(spark, tables_dir)
     return (rejects.groupBy(hour_of("received_at").alias("hour"), "reason")
                    .agg(F.count(F.lit(1)).alias("deliveries")))
+
+
+def top_spenders_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour of window start: sliding windows, and distinct buyers that reached their top two."""
+    ranked = sliding_top_two(spark, tables_dir)
+    return (ranked.groupBy(hour_of("window_start").alias("hour"))
+                  .agg(F.count_distinct("window_start").alias("windows"),
+                       F.count_distinct("user_id").alias("buyers")))

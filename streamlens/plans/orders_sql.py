@@ -192,3 +192,9 @@ SELECT make_timestamp(epoch_us(received_at) - ((epoch_us(received_at) % 36000000
          AS hour, reason, count(*) AS deliveries
 FROM parsed WHERE reason IS NOT NULL GROUP BY ALL
 """
+
+TOP_SPENDERS_BY_HOUR = "WITH " + _TOP_TWO + """
+SELECT make_timestamp(epoch_us(window_start) - ((epoch_us(window_start) % 3600000000) + 3600000000) % 3600000000)
+         AS hour, count(DISTINCT window_start) AS windows, count(DISTINCT user_id) AS buyers
+FROM top_two GROUP BY ALL
+"""

@@ -75,7 +75,7 @@ def test_redelivered_rows_count_once(spark):
 @pytest.mark.parametrize("name", [
     "order_line_ingest", "order_line_rejects", "sliding_user_totals", "sliding_top_two",
     "sliding_top_two_rows", "top_two_window_labels", "top_spender_window_counts",
-    "late_order_lines", "late_share_by_hour", "order_rejects_by_hour",
+    "late_order_lines", "late_share_by_hour", "order_rejects_by_hour", "top_spenders_by_hour",
 ])
 def test_matches_reference_sql(spark, sf001, odd_dir, name):
     for tables in (sf001, odd_dir):

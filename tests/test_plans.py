@@ -11,7 +11,7 @@ JOBS = {
     **{n: getattr(orders, n) for n in (
         "order_line_ingest", "order_line_rejects", "sliding_user_totals", "sliding_top_two",
         "sliding_top_two_rows", "top_two_window_labels", "top_spender_window_counts", "late_order_lines",
-        "late_share_by_hour", "arrival_lag_quantiles", "order_rejects_by_hour")},
+        "late_share_by_hour", "arrival_lag_quantiles", "order_rejects_by_hour", "top_spenders_by_hour")},
     **{n: getattr(words, n) for n in (
         "line_tokens", "word_count_job", "word_count_sql_job", "arrival_window_word_count", "window_top_words")},
     **{n: getattr(timed, n) for n in (
