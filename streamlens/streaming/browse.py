@@ -104,20 +104,31 @@ class UnkeyedHatAlerts:
         self.chunks = chunks
         self.alerts = BatchTable(spark, os.path.join(folder, "alerts"), ALERTS)
         self.last = BatchTable(spark, os.path.join(folder, "last_event"), LAST_EVENT)
+        # The last event written by the previous batch of this run; after a
+        # restart it is read back from the table.
+        self._cached: tuple[int, list] | None = None
+
+    def _last_before(self, batch_id: int) -> list:
+        if self._cached is not None and self._cached[0] == batch_id - 1:
+            return self._cached[1]
+        earlier = self.last.read(up_to=batch_id - 1)
+        newest = earlier.agg(F.max_by(F.struct(*LAST_EVENT.fieldNames()),
+                                      F.struct("received_at", "seq")).alias("e")).select("e.*")
+        return [r for r in newest.collect() if r["seq"] is not None]
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         events = events.select(*LAST_EVENT.fieldNames()).persist()
         try:
-            earlier = self.last.read(up_to=batch_id - 1)
-            carried = earlier.agg(F.max_by(F.struct(*LAST_EVENT.fieldNames()),
-                                           F.struct("received_at", "seq")).alias("e")).select("e.*")
-            carried = carried.where(F.col("seq").isNotNull()).withColumn("_carried", F.lit(True))
-            both = events.withColumn("_carried", F.lit(False)).unionByName(carried)
+            carried = self.spark.createDataFrame(self._last_before(batch_id), LAST_EVENT)
+            both = (events.withColumn("_carried", F.lit(False))
+                          .unionByName(carried.withColumn("_carried", F.lit(True))))
             found = batch.hat_matches(both, per_user=False, chunks=self.chunks).select(*ALERTS.fieldNames())
             self.alerts.write(found, batch_id)
             newest = events.agg(F.max_by(F.struct(*LAST_EVENT.fieldNames()),
                                          F.struct("received_at", "seq")).alias("e")).select("e.*")
-            self.last.write(newest.where(F.col("seq").isNotNull()), batch_id)
+            rows = [r for r in newest.collect() if r["seq"] is not None] or self._last_before(batch_id)
+            self.last.write(self.spark.createDataFrame(rows, LAST_EVENT), batch_id)
+            self._cached = (batch_id, rows)
         finally:
             events.unpersist()
 
