@@ -34,6 +34,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamlens.functions.timecols import arrival_key
 from streamlens.session import shuffle_partitions
 
 CHUNK = "_chunk"
@@ -69,6 +70,14 @@ def arrival_chunks(df: DataFrame, ts_col: str, chunks: int | None = None,
     return out.withColumn(CHUNK, F.col("_chunk_d").cast("int")).drop("_us", "_chunk_d")
 
 
+def _order_key(df: DataFrame, order_by: Sequence[str]) -> Column:
+    """A value ordering rows like ``order_by``: one decimal for (timestamp, integer id)."""
+    types = dict(df.dtypes)
+    if len(order_by) == 2 and types[order_by[0]] == "timestamp" and types[order_by[1]] in ("bigint", "int"):
+        return arrival_key(order_by[0], order_by[1])
+    return F.struct(*[F.col(c) for c in order_by])
+
+
 def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                  lags: Sequence[str] = (), running_max: Sequence[str] = (),
                  max_inclusive: bool = True, number: str | None = None) -> DataFrame:
@@ -95,9 +104,13 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
     for c in running_max:
         local = local.withColumn(f"_lmax_{c}", F.max(c).over(frame))
 
+    # The last row of each chunk, one max_by per carried column. Ordered by a
+    # single fixed-width key where possible, so that the summary keeps hash
+    # aggregation when the carried columns are fixed-width too.
+    last_key = _order_key(df, order_by)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_cnt")]
-    if lags:
-        aggs.append(F.max_by(F.struct(*lags), F.struct(*order_cols)).alias("_last"))
+    for c in lags:
+        aggs.append(F.max_by(F.col(c), last_key).alias(f"_last_{c}"))
     for c in running_max:
         aggs.append(F.max(c).alias(f"_cmax_{c}"))
     summary = df.groupBy(*keys).agg(*aggs)
@@ -106,8 +119,8 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols: list[Column] = [F.col(k) for k in keys]
     carry_cols.append(F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    if lags:
-        carry_cols.append(F.lag("_last").over(ws).alias("_plast"))
+    for c in lags:
+        carry_cols.append(F.lag(f"_last_{c}").over(ws).alias(f"_plast_{c}"))
     for c in running_max:
         carry_cols.append(F.max(f"_cmax_{c}").over(before).alias(f"_pmax_{c}"))
     carry = summary.select(*carry_cols)
@@ -121,10 +134,10 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
     if lags:
         out = out.withColumn("has_prev", (F.col("_offset") + F.col("_lrn")) > 1)
         for c in lags:
-            out = out.withColumn(f"prev_{c}", F.when(first_in_chunk, F.col("_plast")[c])
+            out = out.withColumn(f"prev_{c}", F.when(first_in_chunk, F.col(f"_plast_{c}"))
                                  .otherwise(F.col(f"_lprev_{c}")))
     for c in running_max:
         out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lmax_{c}"), F.col(f"_pmax_{c}")))
-    internal = ["_lrn", "_offset", "_plast", *[f"_lprev_{c}" for c in lags],
+    internal = ["_lrn", "_offset", *[f"_plast_{c}" for c in lags], *[f"_lprev_{c}" for c in lags],
                 *[f"_lmax_{c}" for c in running_max], *[f"_pmax_{c}" for c in running_max]]
     return out.drop(*[c for c in internal if c in out.columns])
