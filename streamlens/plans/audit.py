@@ -2,8 +2,10 @@
 
 Per table and line_id with more than one row: the copy count and whether all
 copies are equal in every column (nulls equal to nulls). Equality is tested
-as ``min(row) <=> max(row)`` over the group, which aggregates partially in
-every map task, so a line_id redelivered a million times is never gathered.
+as "one distinct row per line_id": Spark plans the distinct count as hash
+aggregations keyed by (line_id, row) and then by line_id, both with a partial
+step in every map task, so a line_id redelivered a million times collapses
+before any shuffle and is never gathered whole.
 """
 
 from __future__ import annotations
@@ -19,10 +21,10 @@ LINE_FEEDS = ["order_lines", "text_lines", "timed_lines"]
 def redeliveries(df: DataFrame, source: str, id_col: str = "line_id") -> DataFrame:
     row = F.struct(*[F.col(c) for c in df.columns])
     grouped = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"),
-                                     F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+                                     F.count_distinct(row).alias("_versions"))
     return (grouped.where(F.col("copies") > 1)
                    .select(F.lit(source).alias("source"), F.col(id_col).alias("line_id"), "copies",
-                           F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
+                           (F.col("_versions") == 1).alias("identical")))
 
 
 def redelivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
