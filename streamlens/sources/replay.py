@@ -45,15 +45,20 @@ class ArrivalReplay:
             slice_no = sum((F.col(ts_col) >= F.lit(cut)).cast("int") for cut in slices) if slices else F.lit(0)
             chunked = df.withColumn(CHUNK, slice_no)
         chunked.write.mode("overwrite").partitionBy(CHUNK).parquet(self.staged)
-        counts = self.spark.read.parquet(self.staged).groupBy(CHUNK).count().collect()
-        self.rows = {r[0]: r[1] for r in counts}
-        self.slices = sorted(self.rows)
+        # Slice numbers from the staged folder names; listing files runs no job.
+        files = self.spark.read.parquet(self.staged).inputFiles()
+        self.slices = sorted({int(part.split("=", 1)[1]) for f in files for part in f.split("/")
+                              if part.startswith(f"{CHUNK}=")})
+        self._rows: dict[int, int] | None = None
         # An empty input folder with the schema, so a stream can start before
         # the first slice lands.
         self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(self.input)
 
     def slice_rows(self, k: int) -> int:
-        return self.rows[k]
+        if self._rows is None:
+            counts = self.spark.read.parquet(self.staged).groupBy(CHUNK).count().collect()
+            self._rows = {r[0]: r[1] for r in counts}
+        return self._rows[k]
 
     def publish(self, k: int) -> None:
         """Append slice ``k`` to the input folder."""
@@ -78,3 +83,4 @@ class ArrivalReplay:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(self.input)
 
+
