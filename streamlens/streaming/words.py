@@ -95,7 +95,8 @@ def wallclock_window_word_count(spark: SparkSession, tables_dir: str, folder: st
     table = BatchTable(spark, os.path.join(folder, "counts"), schema)
 
     def start(lines: DataFrame):
-        stamped = lines.dropDuplicates(["line_id"]).withColumn("processed_at", F.current_timestamp())
+        deduped = lines.withWatermark("received_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["line_id"])
+        stamped = deduped.withColumn("processed_at", F.current_timestamp())
         words = stamped.select("processed_at", F.explode(tokens("line")).alias("word"))
         counted = (words.groupBy(F.window("processed_at", f"{ARRIVAL_WINDOW_S} seconds").alias("w"), "word")
                         .count()
