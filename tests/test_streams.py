@@ -173,3 +173,11 @@ def test_wallclock_word_count_totals_equal_batch(spark, odd_dir, scratch_dir):
     _, a = spark_rows(per_word)
     _, b = duck_rows(words_sql.WORD_COUNT_SQL_JOB, odd_dir)
     assert normalise(a) == normalise(b)
+
+
+@pytest.mark.parametrize("slices", [1, 7])
+def test_short_delay_top_two_does_not_depend_on_batch_cuts(spark, data_root, scratch_dir, slices):
+    tables = os.path.join(data_root, "sf0.001")
+    out = orders.run_order_windows(spark, tables, "t", 5, orders._finish_top_two, orders.batch.RANKED_SCHEMA,
+                                   folder(scratch_dir, f"cuts{slices}"), slices=slices)
+    assert_matches_sql(out, orders_sql.TOP_SPENDERS_STREAM_SHORT_DELAY, tables)
