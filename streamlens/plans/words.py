@@ -8,6 +8,8 @@ task and only one row per word and task crosses the network.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,8 +63,13 @@ def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_words(text_deliveries(spark, tables_dir), lowercase=True)
 
 
-def word_count_sql(spark: SparkSession, lines: DataFrame, view: str = "word_pairs") -> DataFrame:
-    """Case-kept word count as a SQL grouped sum over a named view of (word, frequency)."""
+def word_count_sql(spark: SparkSession, lines: DataFrame, view: str | None = None) -> DataFrame:
+    """Case-kept word count as a SQL grouped sum over a named view of (word, frequency).
+
+    The view gets a name of its own per call unless one is given, so runs
+    sharing a session never read each other's view.
+    """
+    view = view or f"word_pairs_{uuid.uuid4().hex[:8]}"
     word_pairs(lines, lowercase=False).createOrReplaceTempView(view)
     counted = spark.sql(f"SELECT word, SUM(frequency) AS frequency FROM {view} GROUP BY word")
     return counted.to(WORD_COUNT)
