@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamlens.llm.bloom import with_possible_hits
 from streamlens.llm.tables import corpus_table
 
 RULES = [
@@ -24,11 +25,6 @@ RULES = [
 ]
 DEFAULT_VERDICT = "allow"
 
-KEYS_PER_BLOCK = 4
-# Larger lists share blocks: the filter stays within 16 MB and passes more false positives on.
-MAX_BLOCKS = 1 << 20
-BITS_PER_KEY = 4
-
 
 def host_of(url: Column) -> Column:
     """The host, its ASCII capitals lowered; empty without ``://``."""
@@ -41,36 +37,6 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
-def _block(key: Column, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks))
-
-
-def _bits(key: Column) -> Column:
-    """The bits that a key sets in the 64-bit word of its block."""
-    second = F.xxhash64(key, F.lit("bits"))
-    word = F.lit(0).cast("long")
-    for i in range(BITS_PER_KEY):
-        place = F.shiftrightunsigned(second, 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return word
-
-
-def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
-    """One row per used block with the bits of all its keys."""
-    return (keys.groupBy(_block(F.col("key"), blocks).alias("block"))
-            .agg(F.bit_or(_bits(F.col("key"))).alias("word")))
-
-
-def possible_hits(candidates: DataFrame, keys: DataFrame, listed: int) -> DataFrame:
-    """Candidates whose ``key`` may be listed: all that are, and a few that are not."""
-    blocks = min(MAX_BLOCKS, max(1, listed // KEYS_PER_BLOCK))
-    # At most MAX_BLOCKS rows of 16 bytes, whatever the length of the list.
-    words = F.broadcast(bloom_filter(keys, blocks))
-    bits = _bits(F.col("key"))
-    return (candidates.withColumn("block", _block(F.col("key"), blocks)).join(words, "block")
-            .where(F.col("word").bitwiseAND(bits) == bits).drop("block", "word"))
-
-
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to pages with a ``url``.
 
@@ -97,8 +63,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
                   .select("host", "path", "suffix", F.explode(starts).alias("path_length"))
                   .select("host", "path", F.length("suffix").alias("host_length"), "path_length",
                           F.concat("suffix", F.expr("substring(path, 1, path_length)")).alias("key")))
-    hits = possible_hits(candidates, rules.select("key"), shape["n"]).join(
-        rules, ["key", "host_length", "path_length"])
+    hits = (with_possible_hits(candidates, rules.select("key"), "key", shape["n"]).where("possible")
+            .join(rules, ["key", "host_length", "path_length"]))
     best = (hits.groupBy("host", "path")
             .agg(F.max(F.struct(F.length("key").alias("length"), "host_length", "key", "rule_verdict")).alias("best"))
             .select("host", "path", F.col("best.key").alias("rule"), "best.rule_verdict"))

@@ -2,7 +2,8 @@
 
 import random
 
-from streamlens.llm.url_rules import RULES, judge_urls, possible_hits
+from streamlens.llm.bloom import with_possible_hits
+from streamlens.llm.url_rules import RULES, judge_urls
 
 
 def expected(url, rules, default="allow"):
@@ -61,5 +62,5 @@ def test_no_rules_and_no_pages(spark):
 def test_filter_keeps_every_listed_key_and_drops_most_others(spark):
     keys = spark.range(2000).selectExpr("concat('k', id) key")
     others = spark.range(20_000).selectExpr("concat('x', id) key")
-    assert possible_hits(keys, keys, 2000).count() == 2000
-    assert possible_hits(others, keys, 2000).count() < 2000
+    assert with_possible_hits(keys, keys, "key", 2000).where("possible").count() == 2000
+    assert with_possible_hits(others, keys, "key", 2000).where("possible").count() < 2000
