@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from functools import lru_cache
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.tables import corpus_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 CACHED_LENGTH = 40
 
 
@@ -33,6 +34,11 @@ def printable_bytes() -> list[str]:
     return [chr(b if b in plain else next(moved)) for b in range(256)]
 
 
+def packed(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Vocabulary:
     """Merge ranks, token strings and the word pattern of one tokenizer file."""
 
@@ -43,16 +49,18 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.suffix = model["end_of_word_suffix"] or ""
-        self.merges = {}
-        for rank, (left, right) in enumerate(model["merges"]):
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
+        pairs = [(self.ids[left], self.ids[right]) for left, right in model["merges"]]
+        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        self.made = [self.ids[left + right] for left, right in model["merges"]]
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
+        self.spaces = regex.compile(r"\p{White_Space}+")
+        self.controls = regex.compile(r"[\x1c-\x1f]")  # str.split takes these for spaces
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.bytes = printable_bytes()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # packed ids of words, and of runs of words without space between them
 
-    def word_ids(self, word: str) -> list[int]:
+    def word_ids(self, word: str) -> bytes:
         """Merge the symbols of one word, lowest rank first, then leftmost.
 
         Symbols form a doubly linked list. A queue entry is stale, and skipped,
@@ -62,59 +70,66 @@ class Vocabulary:
         symbols[-1] += self.suffix
         ids = [self.ids[s] for s in symbols if s in self.ids]
         before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
-        queue = []
-
-        def offer(i: int, j: int) -> None:
-            found = self.merges.get((ids[i], ids[j]))
-            if found:
-                heapq.heappush(queue, (found[0], i, found[1]))
-
-        for i in range(len(ids) - 1):
-            offer(i, i + 1)
+        ranks, made = self.ranks, self.made
+        queue = [(ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
+        heapq.heapify(queue)
         while queue:
-            _, i, token = heapq.heappop(queue)
+            rank, i = heapq.heappop(queue)
             j = after[i]
-            if ids[i] < 0 or j < 0 or self.merges.get((ids[i], ids[j]), (0, -1))[1] != token:
+            if ids[i] < 0 or j < 0:
+                continue
+            now = ranks.get((ids[i], ids[j]))
+            if now is None or made[now] != made[rank]:
                 continue
-            ids[i], ids[j] = token, -1
-            after[i] = after[j]
-            if after[j] >= 0:
-                before[after[j]] = i
-                offer(i, after[j])
-            if before[i] >= 0:
-                offer(before[i], i)
-        return [i for i in ids if i >= 0]
-
-    def _encode_plain(self, text: str, out: list[int]) -> None:
+            ids[i], ids[j] = made[rank], -1
+            left, right = before[i], after[j]
+            after[i] = right
+            if right >= 0:
+                before[right] = i
+                pair = ids[i], ids[right]
+                if pair in ranks:
+                    heapq.heappush(queue, (ranks[pair], i))
+            if left >= 0:
+                pair = ids[left], ids[i]
+                if pair in ranks:
+                    heapq.heappush(queue, (ranks[pair], left))
+        return packed([i for i in ids if i >= 0])
+
+    def _remembered(self, part: str, find) -> bytes:
+        ids = find(part)
+        if len(part) <= CACHED_LENGTH:
+            if len(self.known) >= CACHED_WORDS:
+                self.known.clear()
+            self.known[part] = ids
+        return ids
+
+    def run_ids(self, run: str) -> bytes:
+        """Ids of text without spaces, word by word."""
+        words = self.words.findall(run)
+        if words == [run]:
+            return self.word_ids(run)
+        return b"".join([self.known.get(word) or self._remembered(word, self.word_ids) for word in words])
+
+    def _encode_plain(self, text: str) -> bytes:
         # Each capital sigma is lowered by itself, without the rule for word ends.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        # No word spans a space, so each run between spaces is looked up whole.
+        runs = self.spaces.split(text) if self.controls.search(text) else text.split()
         known = self.known
-        for word in self.words.findall(text):
-            ids = known.get(word)
-            if ids is None:
-                ids = self.word_ids(word)
-                if len(word) <= CACHED_LENGTH:
-                    if len(known) >= CACHED_WORDS:
-                        known.clear()
-                    known[word] = ids
-            out += ids
-
-    def encode(self, text: str | None) -> list[int]:
-        """Token ids of a text; a special token written out in the text counts as that token."""
-        out: list[int] = []
-        start = 0
+        return b"".join([known.get(run) or self._remembered(run, self.run_ids) for run in runs])
+
+    def encode(self, text: str | None) -> bytes:
+        """Packed token ids of a text; a special token written out in the text counts as that token."""
+        parts, start = [], 0
         text = text or ""
         for found in self.specials.finditer(text):
-            self._encode_plain(text[start:found.start()], out)
-            out.append(self.special[found.group()])
+            parts += [self._encode_plain(text[start:found.start()]), packed([self.special[found.group()]])]
             start = found.end()
-        self._encode_plain(text[start:], out)
-        return out
+        return b"".join([*parts, self._encode_plain(text[start:])])
 
-    def decode(self, ids) -> str:
-        """Join the vocabulary strings of the ids with spaces; unknown ids add nothing."""
-        tokens = self.tokens
-        return " ".join([tokens[i] for i in ids if i in tokens])
+    def decode(self, ids: bytes | None) -> str:
+        """Join the vocabulary strings of packed ids with spaces; unknown ids add nothing."""
+        return " ".join(filter(None, map(self.tokens.get, np.frombuffer(ids or b"", "<u4").tolist())))
 
 
 @lru_cache(maxsize=4)
@@ -138,7 +153,7 @@ def encode(text: Column, definition) -> Column:
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
         known = vocabulary(definition.value)
-        return pd.Series([np.array(known.encode(t), "<u4").tobytes() for t in texts], dtype=object)
+        return pd.Series([known.encode(t) for t in texts], dtype=object)
 
     return ids(text)
 
@@ -146,9 +161,9 @@ def encode(text: Column, definition) -> Column:
 def decode(ids: Column, definition) -> Column:
     """The text of packed token ids; null and empty ids give an empty text."""
     @F.pandas_udf("string")
-    def texts(packed: pd.Series) -> pd.Series:
+    def texts(ids: pd.Series) -> pd.Series:
         known = vocabulary(definition.value)
-        return pd.Series([known.decode(np.frombuffer(p or b"", "<u4").tolist()) for p in packed], dtype=object)
+        return pd.Series([known.decode(i) for i in ids], dtype=object)
 
     return texts(ids)
 

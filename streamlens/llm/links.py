@@ -11,7 +11,7 @@ SMALL_BUCKET = 8
 
 
 def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
-    """Pairs ``a`` and ``b`` of members that share a bucket, in number linear in the members.
+    """``bucket``, ``a`` and ``b`` for pairs of members that share a bucket, in number linear in the members.
 
     ``members`` has ``bucket`` and ``member``, a struct that begins with a long ``id``.
     In buckets of up to ``small`` members all pairs are made. In a larger one each
@@ -23,7 +23,8 @@ def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     shared = stored(members.join(sizes, "bucket"), "buckets")
 
     few = (shared.where(F.col("size") <= small).groupBy("bucket").agg(F.collect_list("member").alias("all"))
-           .select(F.explode("all").alias("a"), "all").select("a", F.explode("all").alias("b"))
+           .select("bucket", F.explode("all").alias("a"), "all")
+           .select("bucket", "a", F.explode("all").alias("b"))
            .where("a.id < b.id"))
 
     many = shared.where(F.col("size") > small)
@@ -34,7 +35,7 @@ def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
                .groupBy("bucket").agg(F.max_by("member", rank).alias("leader")))
     led = many.join(leaders, "bucket").where("member.id <> leader.id")
     first = F.col("member.id") < F.col("leader.id")
-    led = led.select(F.when(first, F.col("member")).otherwise(F.col("leader")).alias("a"),
+    led = led.select("bucket", F.when(first, F.col("member")).otherwise(F.col("leader")).alias("a"),
                      F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"))
     return few.unionAll(led)
 

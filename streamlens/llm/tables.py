@@ -20,5 +20,5 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     repeating the step, and its row ids stay as they were written.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

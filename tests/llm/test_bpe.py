@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from streamlens.llm.bpe import VOCABULARY, read_vocabulary, token_digests, vocabulary
+from streamlens.llm.bpe import VOCABULARY, packed, read_vocabulary, token_digests, vocabulary
 
 TEXTS = [
     None, "", " ", "\n\t ", "Hello, World's  123", "it's we'll I'D they've", "ÀÉÎ Straße ὈΔΥΣΣΕΎΣ ΣΑΣ İstanbul",
@@ -26,15 +26,15 @@ def test_odd_texts_match_the_library():
     own, theirs = vocabulary(read_vocabulary()), library()
     for text in TEXTS:
         expected = theirs.encode(text or "", add_special_tokens=False).ids
-        assert own.encode(text) == expected, text
-        assert own.decode(expected) == theirs.decode(expected, skip_special_tokens=False), text
+        assert own.encode(text) == packed(expected), text
+        assert own.decode(packed(expected)) == theirs.decode(expected, skip_special_tokens=False), text
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.characters(codec="utf-8", categories=("L", "N", "P", "S", "Z", "M")), max_size=40))
 def test_any_text_matches_the_library(text):
     own, theirs = vocabulary(read_vocabulary()), test_any_text_matches_the_library.library
-    assert own.encode(text) == theirs.encode(text, add_special_tokens=False).ids
+    assert own.encode(text) == packed(theirs.encode(text, add_special_tokens=False).ids)
 
 
 test_any_text_matches_the_library.library = library()
