@@ -28,23 +28,22 @@ def counts(df):
 
 
 def test_word_counts_keep_empty_tokens_and_case_rules(spark, scratch_dir):
-    lines = ["Oak Elm Ash", "Oak Oak Oak", "Elm Elm Elm", "Ash Ash Ash",
-             "a  A", None, "", " x\ty\n", "caf\u00e9 cafe\u0301"]
+    lines = ["River river moss", "moss  River", None, "", " x\ty\n", "caf\u00e9 cafe\u0301"]
     write_feed(spark, scratch_dir, "text_lines", [(i + 1, at(T0, i), line) for i, line in enumerate(lines)]
-               + [(1, T0, "Oak Elm Ash")])
+               + [(1, T0, "River river moss")])
     lower = counts(words.word_count_job(spark, scratch_dir))
-    assert (lower["oak"], lower["elm"], lower["ash"], lower["a"]) == (4, 4, 4, 2)
+    assert (lower["river"], lower["moss"]) == (3, 2)
     assert lower[""] == 3          # two spaces, the empty line, the leading space
     assert lower["x\ty\n"] == 1    # tabs and newlines stay inside tokens
     assert lower["caf\u00e9"] == 1 and lower["cafe\u0301"] == 1   # precomposed and decomposed differ
     kept = counts(words.word_count_sql_job(spark, scratch_dir))
-    assert (kept["a"], kept["A"], kept["Oak"]) == (1, 1, 4)
+    assert (kept["river"], kept["River"], kept["moss"]) == (1, 2, 2)
     assert sum(kept.values()) == sum(lower.values())
     tokens = words.line_tokens(spark, scratch_dir)
     rebuilt = (tokens.groupBy("line_id").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("position", "token"))), lambda t: t["token"]), " ").alias("line"))
-        .where("line_id = 5").collect())
-    assert rebuilt[0].line == "a  A"
+        .where("line_id = 2").collect())
+    assert rebuilt[0].line == "moss  River"
 
 
 def test_arrival_windows_are_half_open(spark, scratch_dir):

@@ -16,7 +16,7 @@ def test_text_folder_stream_counts_words(spark, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     with open(os.path.join(landing, "part-0.txt"), "w", encoding="utf-8") as f:
-        f.write("Oak Elm Ash\nOak Oak Oak\nElm Elm Elm\nAsh Ash Ash\n")
+        f.write("River river\nmoss  RIVER\n")
     lines = text_line_stream(spark, landing)
     words = lines.select(F.explode(tokens("line")).alias("token")).select(F.lower("token").alias("word"))
     counted = words.groupBy("word").count()
@@ -27,7 +27,7 @@ def test_text_folder_stream_counts_words(spark, scratch_dir):
     query.processAllAvailable()
     query.stop()
     got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
-    assert got == {"oak": 4, "elm": 4, "ash": 4}
+    assert got == {"river": 3, "moss": 1, "": 1}
 
 
 def test_generated_items_split_and_join(spark, scratch_dir):

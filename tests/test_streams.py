@@ -58,18 +58,17 @@ def test_truncation_toward_zero(spark, scratch_dir):
 
 # ---------------------------------------------------------------- browse events
 
-BROWSE = [("Marry", "外套", 1), ("Marry", "帽子", 1), ("Marry", "帽子", 2), ("Marry", "帽子", 3),
-          ("Ming", "衣服", 1), ("Marry", "鞋子", 1), ("Marry", "鞋子", 2), ("LiLei", "帽子", 1),
-          ("LiLei", "帽子", 2), ("LiLei", "帽子", 3)]
+# Made-up views: kim's three hats overlap in two pairs around a view by lou, whose first hat is not followed by one.
+BROWSE = [("kim", "帽子", 1), ("kim", "帽子", 2), ("lou", "帽子", 1), ("kim", "帽子", 3),
+          ("lou", "shoe", 1), ("lou", "帽子", 2), ("lou", "帽子", 3)]
 
 
 def test_user_hat_alerts_across_batches(spark, scratch_dir):
     rows = [(i + 1, u, p, n, at(i)) for i, (u, p, n) in enumerate(BROWSE)]
     write_feed(spark, scratch_dir, "browse_events", rows)
-    out = browse.hat_pairs_by_user_stream(spark, scratch_dir, folder(scratch_dir, "job"), slices=[at(3), at(8)])
+    out = browse.hat_pairs_by_user_stream(spark, scratch_dir, folder(scratch_dir, "job"), slices=[at(1), at(6)])
     got = sorted((r.second_seq, r.alert) for r in out.collect())
-    assert got == [(3, "Marry:2 连续搜索两次帽子"), (4, "Marry:3 连续搜索两次帽子"),
-                   (9, "LiLei:2 连续搜索两次帽子"), (10, "LiLei:3 连续搜索两次帽子")]
+    assert got == [(2, "kim:2 连续搜索两次帽子"), (4, "kim:3 连续搜索两次帽子"), (7, "lou:3 连续搜索两次帽子")]
 
 
 def test_unkeyed_and_keyed_matches_differ(spark, scratch_dir):
@@ -114,18 +113,18 @@ def test_timer_stream_side_outputs(spark, scratch_dir):
 
 # ---------------------------------------------------------------- orders
 
-SAMPLE = ("cc,4,7 aa,2,1 ee,7,4 ee,6,4 ee,6,0 ee,2,2 cc,4,7 aa,4,7 dd,6,3 aa,3,5 "
-          "ee,2,17 ee,6,10 dd,4,17 cc,2,13 bb,4,10 cc,8,13 cc,2,17 cc,5,11 dd,9,15 aa,5,17").split()
+# Made-up orders with a tie and a late order.
+SAMPLE = ["ann,5,1", "bob,5,2", "cat,3,3", "bob,9,11", "ann,2,13", "cat,1,4", "ann,4,12"]
 
 
 def test_sample_orders_top_two_from_stream(spark, scratch_dir):
     rows = [(i + 1, at(i), line) for i, line in enumerate(SAMPLE)]
     write_feed(spark, scratch_dir, "order_lines", rows)
     out = orders.run_order_windows(spark, scratch_dir, "t", 5000, orders._finish_top_two,
-                                   orders.batch.RANKED_SCHEMA, folder(scratch_dir, "job"), slices=[at(10)])
+                                   orders.batch.RANKED_SCHEMA, folder(scratch_dir, "job"), slices=[at(4)])
     got = sorted((int(r.window_start.timestamp()), r.rank, r.user_id, r.amt) for r in out.collect())
-    assert got[:2] == [(-5, 1, "ee", 21.0), (-5, 2, "dd", 6.0)]
-    assert len(got) == 10
+    assert got[:2] == [(-5, 1, "ann", 5.0), (-5, 2, "cat", 4.0)]
+    assert len(got) == 8
 
 
 def test_resume_equals_uninterrupted_run(spark, sf001, scratch_dir):
