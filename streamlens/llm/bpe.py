@@ -47,7 +47,8 @@ class Vocabulary:
         model = spec["model"]
         self.ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.tokens = np.array([tokens.get(i, "") for i in range(max(tokens, default=-1) + 2)], object)
         self.suffix = model["end_of_word_suffix"] or ""
         pairs = [(self.ids[left], self.ids[right]) for left, right in model["merges"]]
         self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
@@ -129,7 +130,8 @@ class Vocabulary:
 
     def decode(self, ids: bytes | None) -> str:
         """Join the vocabulary strings of packed ids with spaces; unknown ids add nothing."""
-        return " ".join(filter(None, map(self.tokens.get, np.frombuffer(ids or b"", "<u4").tolist())))
+        known = np.minimum(np.frombuffer(ids or b"", "<u4"), len(self.tokens) - 1)  # the last one is empty
+        return " ".join(filter(None, self.tokens[known].tolist()))
 
 
 @lru_cache(maxsize=4)
@@ -171,8 +173,16 @@ def decode(ids: Column, definition) -> Column:
 def with_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` to documents; columns of these names are replaced."""
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(folder))
-    return (docs.withColumn("token_ids", encode(F.col("text"), definition))
-            .withColumn("decoded", decode(F.col("token_ids"), definition)))
+
+    # One function for both: Spark would encode again for a decoder that follows.
+    @F.pandas_udf("ids binary, decoded string")
+    def tokens(texts: pd.Series) -> pd.DataFrame:
+        known = vocabulary(definition.value)
+        ids = [known.encode(t) for t in texts]
+        return pd.DataFrame({"ids": ids, "decoded": [known.decode(i) for i in ids]}, dtype=object)
+
+    both = docs.withColumn("decoded", tokens("text"))
+    return both.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.decoded")})
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
