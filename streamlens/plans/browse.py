@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.formatting import HAT, alert_text
+from streamlens.functions.timecols import US_PER_SECOND
 from streamlens.operators.patterns import match_next, with_previous
+from streamlens.operators.sequence import arrival_chunks, ordered_scan
 from streamlens.sources import load_table
 
 ARRIVAL_ORDER = ["received_at", "seq"]
+# A view this long after the user's previous one starts a new visit.
+VISIT_GAP_S = 30 * 60
 
 
 def browse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +75,37 @@ def repeat_view_pairs_by_product(spark: SparkSession, tables_dir: str) -> DataFr
     per_user = pairs.groupBy("product", "user_name").agg(F.count(F.lit(1)).alias("_pairs"))
     return per_user.groupBy("product").agg(F.sum("_pairs").alias("pairs"),
                                            F.count(F.lit(1)).alias("users"))
+
+
+def visits(events: DataFrame, gap_s: int = VISIT_GAP_S, chunks: int | None = None,
+           sample: DataFrame | None = None) -> DataFrame:
+    """Each user's views cut into visits at gaps of ``gap_s`` seconds or more.
+
+    Views are counted per visit and product first, so a long visit is never
+    gathered in one task. Users without a name form one sequence.
+    """
+    # As a struct, a missing name equals another missing name when rows are joined.
+    named = events.select(F.struct("user_name").alias("user"), "received_at", "seq", "product")
+    seen = ordered_scan(arrival_chunks(named, "received_at", chunks, sample), ARRIVAL_ORDER, ["user"],
+                        lags=["received_at"])
+    gap_us = F.unix_micros("received_at") - F.unix_micros("prev_received_at")
+    starts = seen.withColumn("start", F.when(~F.col("has_prev") | (gap_us >= gap_s * US_PER_SECOND),
+                                             F.col("received_at")))
+    placed = ordered_scan(starts, ARRIVAL_ORDER, ["user"], running_max=["start"])
+    by_product = (placed.groupBy("user", F.col("max_start").alias("visit_start"), "product")
+                        .agg(F.count(F.lit(1)).alias("seen"), F.max("received_at").alias("last")))
+    named_views = F.when(F.col("product").isNotNull(), F.col("seen"))
+    return (by_product.groupBy("user", "visit_start")
+                      .agg(F.max("last").alias("visit_end"),
+                           F.sum("seen").alias("views"),
+                           F.count("product").alias("products"),
+                           F.coalesce(F.sum(F.when(F.col("product") == HAT, F.col("seen"))), F.lit(0)).alias("hat_views"),
+                           F.coalesce(F.max(named_views), F.lit(0)).alias("most_views"))
+                      .select("user.user_name", "visit_start", "visit_end", "views", "products", "hat_views",
+                              "most_views"))
+
+
+def browse_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and visit: how long it lasts, and how often it returns to one product."""
+    events = browse_events(spark, tables_dir)
+    return visits(events, sample=events.select("received_at"))

@@ -128,3 +128,24 @@ WHERE o.item_id % 2 <> 0 AND e.item_id % 2 = 0
 HAT_PAIR_ALERT_STREAM = HAT_PAIRS
 HAT_PAIRS_BY_USER_STREAM = HAT_PAIRS_BY_USER
 COUNT_WINDOW_AVERAGE_STREAM = COUNT_WINDOW_AVERAGE_TTL
+
+BROWSE_VISITS = """
+WITH gaps AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER w < INTERVAL 30 MINUTE, false) AS continues
+  FROM browse_events WINDOW w AS (PARTITION BY user_name ORDER BY received_at, seq)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE NOT continues) OVER (PARTITION BY user_name ORDER BY received_at, seq
+                                                        ROWS UNBOUNDED PRECEDING) AS visit
+  FROM gaps
+),
+by_product AS (
+  SELECT user_name, visit, product, count(*) AS seen, min(received_at) AS first, max(received_at) AS last
+  FROM numbered GROUP BY ALL
+)
+SELECT user_name, make_timestamp(epoch_us(min(first))) AS visit_start, make_timestamp(epoch_us(max(last))) AS visit_end,
+       CAST(sum(seen) AS BIGINT) AS views, count(product) AS products,
+       CAST(coalesce(sum(seen) FILTER (WHERE product = '帽子'), 0) AS BIGINT) AS hat_views,
+       coalesce(max(seen) FILTER (WHERE product IS NOT NULL), 0) AS most_views
+FROM by_product GROUP BY user_name, visit
+"""

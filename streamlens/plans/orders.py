@@ -11,7 +11,7 @@ watermark delay would drop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -216,24 +216,39 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("line_id", "user_id", "event_seconds", "window_start", "window_end", "watermark_ms")
 
 
-def late_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arrival hour: deliveries, and how many a 5 s and a 5000 s delay make late."""
-    raw = load_table(spark, tables_dir, "order_lines")
-    marked = with_watermark_before(orders_table(spark, tables_dir), sample=raw.select("received_at"))
-    # The earlier of a delivery's two windows ends first, so it is late under
-    # a delay exactly when that window is dropped.
+def late_under(delay_s: int) -> Column:
+    """Whether a watermark with ``delay_s`` drops a delivery from at least one window.
+
+    The earlier of a delivery's two windows ends first, so it is late exactly
+    when that window is dropped.
+    """
     first_end_ms = (floor_seconds("event_seconds", WINDOW_SLIDE_S)
                     + F.lit(WINDOW_SIZE_S - WINDOW_SLIDE_S)) * F.lit(1000)
+    return F.coalesce(first_end_ms <= F.col("max_before_ms") - F.lit(delay_s * 1000), F.lit(False))
 
-    def late_under(delay_s: int):
-        return F.coalesce(first_end_ms <= F.col("max_before_ms") - F.lit(delay_s * 1000), F.lit(False))
 
+def late_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival hour: deliveries, and how many a 5 s and a 5000 s delay make late."""
+    raw = load_table(spark, tables_dir, "order_lines")
+    marked = with_watermark_before(orders_table(spark, tables_dir), sample=raw.select("received_at"))
     return (marked.groupBy(hour_of("received_at").alias("hour"))
                   .agg(F.count(F.lit(1)).alias("deliveries"),
                        F.count(F.when(late_under(SHORT_DELAY_S), True)).alias("late_5s"),
                        F.count(F.when(late_under(LONG_DELAY_S), True)).alias("late_5000s")))
 
 
+def lateness_by_buyer(orders: DataFrame, sample: DataFrame | None = None, chunks: int | None = None) -> DataFrame:
+    """Per buyer: deliveries, and how many of them the 5000-second watermark makes late."""
+    return (with_watermark_before(orders, sample, chunks).groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.count_if(late_under(LONG_DELAY_S)).alias("late")))
+
+
+def order_lateness_by_buyer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which buyers' devices send late: deliveries and late deliveries per buyer."""
+    raw = load_table(spark, tables_dir, "order_lines")
+    return lateness_by_buyer(orders_table(spark, tables_dir), sample=raw.select("received_at"))
+
+
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Per arrival hour: deliveries and approximate lag percentiles (seconds)."""
     orders = orders_table(spark, tables_dir)

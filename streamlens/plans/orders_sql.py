@@ -198,3 +198,10 @@ SELECT make_timestamp(epoch_us(window_start) - ((epoch_us(window_start) % 360000
          AS hour, count(DISTINCT window_start) AS windows, count(DISTINCT user_id) AS buyers
 FROM top_two GROUP BY ALL
 """
+
+ORDER_LATENESS_BY_BUYER = "WITH " + _MARKED + """
+SELECT user_id, count(*) AS deliveries,
+       count(*) FILTER (WHERE (event_seconds - ((event_seconds % 5) + 5) % 5 + 5) * 1000
+                              <= max_before_ms - 5000000) AS late
+FROM marked GROUP BY user_id
+"""
