@@ -18,3 +18,13 @@ from pyspark.sql import DataFrame
 def one_per_delivery(df: DataFrame, id_col: str = "line_id") -> DataFrame:
     """Keep one row per delivery id (copies are equal, so any copy will do)."""
     return df.dropDuplicates([id_col])
+
+
+def first_deliveries(lines: DataFrame, id_col: str = "line_id") -> DataFrame:
+    """The first delivery of every id of a stream, however late it or a copy arrives.
+
+    All ids seen so far stay in the state store, which keeps them on disk and
+    splits them over the shuffle partitions. Forgetting ids by a watermark
+    would also drop new lines that arrive behind it.
+    """
+    return lines.dropDuplicates([id_col])

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from streamlens.functions.text import tokens
 from streamlens.plans.words import ARRIVAL_WINDOW_S
 from streamlens.session import work_dir
-from streamlens.sources import load_table
+from streamlens.sources import first_deliveries, load_table
 from streamlens.sources.replay import ArrivalReplay, Slices
 from streamlens.streaming.runner import BatchTable, run_replay
 
@@ -95,8 +95,7 @@ def wallclock_window_word_count(spark: SparkSession, tables_dir: str, folder: st
     table = BatchTable(spark, os.path.join(folder, "counts"), schema)
 
     def start(lines: DataFrame):
-        deduped = lines.withWatermark("received_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["line_id"])
-        stamped = deduped.withColumn("processed_at", F.current_timestamp())
+        stamped = first_deliveries(lines).withColumn("processed_at", F.current_timestamp())
         words = stamped.select("processed_at", F.explode(tokens("line")).alias("word"))
         counted = (words.groupBy(F.window("processed_at", f"{ARRIVAL_WINDOW_S} seconds").alias("w"), "word")
                         .count()
