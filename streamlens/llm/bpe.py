@@ -50,15 +50,19 @@ class Vocabulary:
         tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.tokens = np.array([tokens.get(i, "") for i in range(max(tokens, default=-1) + 2)], object)
         self.suffix = model["end_of_word_suffix"] or ""
-        pairs = [(self.ids[left], self.ids[right]) for left, right in model["merges"]]
-        self.ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self.made = [self.ids[left + right] for left, right in model["merges"]]
+        # Merge rank by the left symbol, then by the right one.
+        self.ranks: list[dict[int, int]] = [{} for _ in self.tokens]
+        for rank, (left, right) in enumerate(model["merges"]):
+            self.ranks[self.ids[left]][self.ids[right]] = rank
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.spaces = regex.compile(r"\p{White_Space}+")
         self.controls = regex.compile(r"[\x1c-\x1f]")  # str.split takes these for spaces
         self.specials = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.bytes = printable_bytes()
+        # The symbol of each byte inside a word and at its end; the vocabulary may lack some.
+        self.inner = [self.ids.get(c, -1) for c in printable_bytes()]
+        self.final = [self.ids.get(c + self.suffix, -1) for c in printable_bytes()]
         self.known: dict[str, bytes] = {}  # packed ids of words, and of runs of words without space between them
 
     def word_ids(self, word: str) -> bytes:
@@ -67,33 +71,39 @@ class Vocabulary:
         Symbols form a doubly linked list. A queue entry is stale, and skipped,
         when the two symbols at its place no longer make its token.
         """
-        symbols = [self.bytes[b] for b in word.encode("utf-8", "replace")]
-        symbols[-1] += self.suffix
-        ids = [self.ids[s] for s in symbols if s in self.ids]
+        symbols = word.encode("utf-8", "replace")
+        ids = [self.inner[b] for b in symbols]
+        ids[-1] = self.final[symbols[-1]]
+        if -1 in ids:
+            ids = [i for i in ids if i >= 0]
         before, after = list(range(-1, len(ids) - 1)), [*range(1, len(ids)), -1]
         ranks, made = self.ranks, self.made
-        queue = [(ranks[pair], i) for i, pair in enumerate(zip(ids, ids[1:])) if pair in ranks]
+        queue = []
+        for i, (left, right) in enumerate(zip(ids, ids[1:])):
+            rank = ranks[left].get(right)
+            if rank is not None:
+                queue.append((rank, i))
         heapq.heapify(queue)
         while queue:
             rank, i = heapq.heappop(queue)
-            j = after[i]
+            j, merged = after[i], made[rank]
             if ids[i] < 0 or j < 0:
                 continue
-            now = ranks.get((ids[i], ids[j]))
-            if now is None or made[now] != made[rank]:
+            now = ranks[ids[i]].get(ids[j])
+            if now is None or made[now] != merged:
                 continue
-            ids[i], ids[j] = made[rank], -1
+            ids[i], ids[j] = merged, -1
             left, right = before[i], after[j]
             after[i] = right
             if right >= 0:
                 before[right] = i
-                pair = ids[i], ids[right]
-                if pair in ranks:
-                    heapq.heappush(queue, (ranks[pair], i))
+                rank = ranks[merged].get(ids[right])
+                if rank is not None:
+                    heapq.heappush(queue, (rank, i))
             if left >= 0:
-                pair = ids[left], ids[i]
-                if pair in ranks:
-                    heapq.heappush(queue, (ranks[pair], left))
+                rank = ranks[ids[left]].get(merged)
+                if rank is not None:
+                    heapq.heappush(queue, (rank, left))
         return packed([i for i in ids if i >= 0])
 
     def _remembered(self, part: str, find) -> bytes:
@@ -106,6 +116,8 @@ class Vocabulary:
 
     def run_ids(self, run: str) -> bytes:
         """Ids of text without spaces, word by word."""
+        if run.isalpha():  # letters alone are one word
+            return self.word_ids(run)
         words = self.words.findall(run)
         if words == [run]:
             return self.word_ids(run)
