@@ -10,7 +10,33 @@ from streamlens.llm.tables import stored
 SMALL_BUCKET = 8
 
 
-def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
+def shared_buckets(members: DataFrame, hot: bool = False) -> DataFrame:
+    """Members of buckets that hold more than one, with the ``size`` of their bucket.
+
+    With ``hot``, sizes are written first. Spark can then split a bucket that holds a large share of all
+    members over many tasks, which it cannot do while it still counts.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(members.join(stored(sizes, "sizes") if hot else sizes, "bucket"), "buckets")
+
+
+def all_pairs(shared: DataFrame) -> DataFrame:
+    """Every pair ``a`` - ``b`` within each bucket; only for buckets of a few members."""
+    return (shared.groupBy("bucket").agg(F.collect_list("member").alias("all"))
+            .select("bucket", F.explode("all").alias("a"), "all")
+            .select("bucket", "a", F.explode("all").alias("b"))
+            .where("a.id < b.id"))
+
+
+def pairs_with_leaders(shared: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Each member paired with the ``leader`` of its ``bucket``; ``a`` has the smaller id."""
+    led = shared.join(leaders, "bucket").where("member.id <> leader.id")
+    first = F.col("member.id") < F.col("leader.id")
+    return led.select("bucket", F.when(first, F.col("member")).otherwise(F.col("leader")).alias("a"),
+                      F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"))
+
+
+def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET, finer: str | None = None) -> DataFrame:
     """``bucket``, ``a`` and ``b`` for pairs of members that share a bucket, in number linear in the members.
 
     ``members`` has ``bucket`` and ``member``, a struct that begins with a long ``id``.
@@ -18,26 +44,27 @@ def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET) -> DataFrame:
     member is paired with its leader: the one that meets the most others over
     all buckets. In a group of copies of one text that is the original, which all
     copies resemble, even if they differ more from each other.
-    """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(members.join(sizes, "bucket"), "buckets")
-
-    few = (shared.where(F.col("size") <= small).groupBy("bucket").agg(F.collect_list("member").alias("all"))
-           .select("bucket", F.explode("all").alias("a"), "all")
-           .select("bucket", "a", F.explode("all").alias("b"))
-           .where("a.id < b.id"))
 
+    ``finer`` names a field of ``member``, a second key. Large buckets are then also
+    divided by it, and the parts paired in the same way, with leaders drawn by
+    hash. So copies of copies meet, even if they no longer resemble the original.
+    """
+    shared = shared_buckets(members, hot=finer is not None)
     many = shared.where(F.col("size") > small)
     met = many.groupBy(F.col("member.id").alias("id")).agg(F.sum("size").alias("met"))
     # Ties are broken by a hash, as a fraction below one.
     rank = F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 21)
     leaders = (many.withColumn("id", F.col("member.id")).join(met, "id")
                .groupBy("bucket").agg(F.max_by("member", rank).alias("leader")))
-    led = many.join(leaders, "bucket").where("member.id <> leader.id")
-    first = F.col("member.id") < F.col("leader.id")
-    led = led.select("bucket", F.when(first, F.col("member")).otherwise(F.col("leader")).alias("a"),
-                     F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"))
-    return few.unionAll(led)
+    if finer is None:
+        return all_pairs(shared.where(F.col("size") <= small)).unionAll(pairs_with_leaders(many, leaders))
+
+    parts = shared_buckets(many.select(F.xxhash64("bucket", f"member.{finer}").alias("bucket"), "member"), hot=True)
+    drawn = (parts.where(F.col("size") > small).groupBy("bucket")
+             .agg(F.max_by("member", F.xxhash64("bucket", "member.id")).alias("leader")))
+    few = shared.drop("size").where(shared["size"] <= small).unionAll(parts.drop("size").where(parts["size"] <= small))
+    return (all_pairs(few).unionAll(pairs_with_leaders(many, stored(leaders, "leaders")))
+            .unionAll(pairs_with_leaders(parts.where(F.col("size") > small), stored(drawn, "leaders"))))
 
 
 def components(links: DataFrame) -> DataFrame:
