@@ -54,7 +54,7 @@ def _sides(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def name_join(df: DataFrame) -> DataFrame:
     odd, even = _sides(df)
-    return equi_join(odd, even, "name").select("odd_id", "odd_name", "even_id", "even_name")
+    return equi_join(odd, even, "name", "odd_id").select("odd_id", "odd_name", "even_id", "even_name")
 
 
 def name_join_within(df: DataFrame, within_s: int = JOIN_BOUND_S) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streamlens.operators.routing import equi_join_within
+from streamlens.operators.routing import equi_join, equi_join_within
 from streamlens.operators.sequence import CHUNK, arrival_chunks, ordered_scan
 from streamlens.streaming.readings import pair_readings
 
@@ -122,3 +122,19 @@ def test_vectorised_pairing_equals_rule(seed):
     want, waiting = pairs_by_rule(values.tolist(), seqs.tolist(), times.tolist(), 10_000_000)
     assert first + second == want
     assert (left2 is None) == (waiting is None)
+
+
+def test_pairs_of_a_hot_name_come_from_several_tasks(spark):
+    left = spark.range(200).select(F.col("id").alias("lid"), F.lit("HAT").alias("name"))
+    right = spark.range(50).select(F.col("id").alias("rid"), F.lit("HAT").alias("name"))
+    plain = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in plain}
+    try:
+        for k, v in plain.items():
+            spark.conf.set(k, v)
+        got = equi_join(left, right, "name", "lid").select("lid", "rid", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sorted((r.lid, r.rid) for r in got) == [(a, b) for a in range(200) for b in range(50)]
+    assert len({r.task for r in got}) > 2
