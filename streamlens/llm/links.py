@@ -36,7 +36,49 @@ def pairs_with_leaders(shared: DataFrame, leaders: DataFrame) -> DataFrame:
                       F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"))
 
 
-def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET, finer: str | None = None) -> DataFrame:
+def ranked(many: DataFrame) -> DataFrame:
+    """Members with their ``rank``: the one that meets the most others over all buckets has the highest."""
+    met = many.groupBy(F.col("member.id").alias("id")).agg(F.sum("size").alias("met"))
+    # Ties are broken by a hash, as a fraction below one.
+    rank = F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 21)
+    return many.withColumn("id", F.col("member.id")).join(met, "id").withColumn("rank", rank)
+
+
+def pairs_by_content(members: DataFrame, small: int = SMALL_BUCKET) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``bucket``, ``a``, ``b``, ``same`` within buckets, and one member for each content of large buckets.
+
+    ``members`` has ``bucket``, ``member`` and ``content``, which is equal for members that are the same all
+    around, or 0 if not known. In buckets of up to ``small`` members all pairs are made. In a larger one each member
+    is paired with the leader of the bucket and with the leader of those with its content; the latter pairs are the ``same``.
+    The leaders of the contents still have to be compared with each other.
+    """
+    shared = shared_buckets(members)
+    many = shared.where(F.col("size") > small)
+    contents = stored(ranked(many).groupBy("bucket", "content").agg(
+        F.max_by("member", "rank").alias("own"), F.max("rank").alias("rank")), "contents")
+    leaders = contents.groupBy("bucket").agg(F.max_by("own", "rank").alias("leader"), F.count("*").alias("contents"))
+    contents = stored(contents.drop("rank").join(leaders, "bucket"), "leaders")
+    known = F.col("content") != 0
+    own = F.struct(F.col("own").alias("other"), known.alias("same"))
+    both = F.array(own, F.struct(F.col("leader").alias("other"), F.lit(False).alias("same")))
+    led = (many.join(contents, ["bucket", "content"])
+           .select("bucket", "member", F.explode(F.when(F.expr("own = leader"), F.array(own)).otherwise(both)).alias("p"))
+           .select("bucket", "member", "p.*").where("member.id <> other.id"))
+    first = F.col("member.id") < F.col("other.id")
+    led = led.select("bucket", F.when(first, F.col("member")).otherwise(F.col("other")).alias("a"),
+                     F.when(first, F.col("other")).otherwise(F.col("member")).alias("b"), "same")
+    few = all_pairs(shared.where(F.col("size") <= small)).withColumn("same", F.lit(False))
+    return few.unionAll(led), contents.where(known & (F.col("contents") > 1)).select(F.col("own").alias("member"))
+
+
+def pairs_of_same(members: DataFrame) -> DataFrame:
+    """Each member paired with one leader of its bucket, for buckets whose members are all the same."""
+    leaders = (members.groupBy("bucket").agg(F.max_by("member", F.xxhash64("member.id")).alias("leader"),
+                                             F.count("*").alias("size")).where("size > 1").drop("size"))
+    return pairs_with_leaders(members, stored(leaders, "leaders"))
+
+
+def candidate_pairs(members: DataFrame, finer: str, small: int = SMALL_BUCKET) -> DataFrame:
     """``bucket``, ``a`` and ``b`` for pairs of members that share a bucket, in number linear in the members.
 
     ``members`` has ``bucket`` and ``member``, a struct that begins with a long ``id``.
@@ -45,20 +87,13 @@ def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET, finer: str |
     all buckets. In a group of copies of one text that is the original, which all
     copies resemble, even if they differ more from each other.
 
-    ``finer`` names a field of ``member``, a second key. Large buckets are then also
+    ``finer`` names a field of ``member``, a second key. Large buckets are also
     divided by it, and the parts paired in the same way, with leaders drawn by
     hash. So copies of copies meet, even if they no longer resemble the original.
     """
-    shared = shared_buckets(members, hot=finer is not None)
+    shared = shared_buckets(members, hot=True)
     many = shared.where(F.col("size") > small)
-    met = many.groupBy(F.col("member.id").alias("id")).agg(F.sum("size").alias("met"))
-    # Ties are broken by a hash, as a fraction below one.
-    rank = F.col("met") + F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / (1 << 21)
-    leaders = (many.withColumn("id", F.col("member.id")).join(met, "id")
-               .groupBy("bucket").agg(F.max_by("member", rank).alias("leader")))
-    if finer is None:
-        return all_pairs(shared.where(F.col("size") <= small)).unionAll(pairs_with_leaders(many, leaders))
-
+    leaders = ranked(many).groupBy("bucket").agg(F.max_by("member", "rank").alias("leader"))
     parts = shared_buckets(many.select(F.xxhash64("bucket", f"member.{finer}").alias("bucket"), "member"), hot=True)
     drawn = (parts.where(F.col("size") > small).groupBy("bucket")
              .agg(F.max_by("member", F.xxhash64("bucket", "member.id")).alias("leader")))
