@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streamlens.functions.amounts import exact_amount
 from streamlens.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 
 # An optional minus, digits, and optionally a point followed by digits.
@@ -24,10 +25,6 @@ TOO_FEW_FIELDS = "too_few_fields"
 BAD_AMOUNT = "bad_amount"
 BAD_TIME = "bad_time"
 
-# Exact type of amounts: sums are taken in decimal so that equal totals are
-# equal regardless of summation order.
-AMOUNT_DECIMAL = "decimal(38,18)"
-
 
 def comma_pieces(line) -> Column:
     """Split at every comma, keeping empty pieces (also trailing ones)."""
@@ -58,7 +55,7 @@ def parse_order_line(line) -> Column:
     return F.struct(
         user.alias("user_id"),
         F.when(amount_ok, amount.try_cast("double")).alias("amt"),
-        F.when(amount_ok, amount.try_cast(AMOUNT_DECIMAL)).alias("amt_exact"),
+        F.when(amount_ok, exact_amount(amount)).alias("amt_exact"),
         seconds.alias("event_seconds"),
         reason.alias("reason"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from streamlens.functions.amounts import exact_total, total_as_double
 from streamlens.functions.formatting import ranked_label
 from streamlens.functions.parsing import parse_order_line
 from streamlens.functions.timecols import US_PER_SECOND, arrival_key, epoch_ms, floor_seconds, hour_of, seconds_to_ts
@@ -113,7 +114,7 @@ def write_order_ingest(spark: SparkSession, tables_dir: str, orders_out: str, re
 def window_totals(pairs: DataFrame) -> DataFrame:
     """Sum (order, window) pairs per window and buyer: exact total, count, first-arrived time."""
     return (pairs.groupBy("window_start", "window_end", "user_id")
-                 .agg(F.sum("amt_exact").alias("amt_exact"),
+                 .agg(exact_total("amt_exact").alias("amt_exact"),
                       F.count(F.lit(1)).alias("orders"),
                       F.min_by("event_seconds", arrival_key("received_at", "line_id")).alias("time")))
 
@@ -125,12 +126,12 @@ def user_window_totals(orders: DataFrame, size_s: int = WINDOW_SIZE_S,
 
 
 def totals_output(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("amt", F.col("amt_exact").cast("double")).select(*TOTAL_COLUMNS)
+    return totals.withColumn("amt", total_as_double("amt_exact")).select(*TOTAL_COLUMNS)
 
 
 def _with_labels(ranked: DataFrame, slide_s: int) -> DataFrame:
     end_us = F.unix_micros("window_end")
-    return (ranked.withColumn("amt", F.col("amt_exact").cast("double"))
+    return (ranked.withColumn("amt", total_as_double("amt_exact"))
                   .withColumn("rank", F.col("rank").cast("int"))
                   .withColumn("label_start", F.timestamp_micros(end_us - F.lit(slide_s * US_PER_SECOND)))
                   .withColumn("label_end", F.col("window_end"))
