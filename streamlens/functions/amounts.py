@@ -43,6 +43,10 @@ def exact_amount(text: Column) -> Column:
 TOTAL = {"top": "decimal(38,0)", "high": "decimal(38,0)", "main": "decimal(37,18)", "low": "decimal(38,0)"}
 
 
+TOTAL_TYPE = T.StructType([T.StructField("top", T.DecimalType(38, 0)), T.StructField("high", T.DecimalType(38, 0)),
+                           T.StructField("main", T.DecimalType(37, 18)), T.StructField("low", T.DecimalType(38, 0))])
+
+
 def _total(**parts: Column) -> Column:
     return F.struct(*[parts[name].cast(kind).alias(name) for name, kind in TOTAL.items()])
 

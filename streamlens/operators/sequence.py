@@ -54,11 +54,14 @@ def arrival_chunks(df: DataFrame, ts_col: str, chunks: int | None = None,
     before parsing), so the quantile pass reads one column of the source
     instead of recomputing ``df``.
     """
-    chunks = chunks or default_chunks(df)
+    return range_chunks(df, F.unix_micros(F.col(ts_col)).cast("double"), chunks or default_chunks(df), sample)
+
+
+def range_chunks(df: DataFrame, number: Column, chunks: int, sample: DataFrame | None = None) -> DataFrame:
+    """Add ``_chunk``: contiguous ranges of ``number``, a double, with about equal row counts."""
     if chunks <= 1:
         return df.withColumn(CHUNK, F.lit(0))
-    us = F.unix_micros(F.col(ts_col)).cast("double")
-    source = (sample if sample is not None else df).select(us.alias("_us")).where(F.col("_us").isNotNull())
+    source = (sample if sample is not None else df).select(number.alias("_us")).where(F.col("_us").isNotNull())
     probabilities = [i / chunks for i in range(1, chunks)]
     cuts = source.approxQuantile("_us", probabilities, 1.0 / (4 * chunks))
     inner = sorted({c for c in cuts if c == c})
@@ -66,7 +69,7 @@ def arrival_chunks(df: DataFrame, ts_col: str, chunks: int | None = None,
         return df.withColumn(CHUNK, F.lit(0))
     splits = [float("-inf"), *inner, float("inf")]
     bucketizer = Bucketizer(splits=splits, inputCol="_us", outputCol="_chunk_d", handleInvalid="keep")
-    out = bucketizer.transform(df.withColumn("_us", us))
+    out = bucketizer.transform(df.withColumn("_us", number))
     return out.withColumn(CHUNK, F.col("_chunk_d").cast("int")).drop("_us", "_chunk_d")
 
 

@@ -16,11 +16,14 @@ from streamlens.functions.formatting import HAT, alert_text
 from streamlens.functions.timecols import US_PER_SECOND
 from streamlens.operators.patterns import match_next, with_previous
 from streamlens.operators.sequence import arrival_chunks, ordered_scan
+from streamlens.session import written
 from streamlens.sources import load_table
 
 ARRIVAL_ORDER = ["received_at", "seq"]
 # A view this long after the user's previous one starts a new visit.
 VISIT_GAP_S = 30 * 60
+# Pairs of products of a visit are made in blocks of about this many products.
+BLOCK_PRODUCTS = 256
 
 
 def browse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +80,12 @@ def repeat_view_pairs_by_product(spark: SparkSession, tables_dir: str) -> DataFr
                                            F.count(F.lit(1)).alias("users"))
 
 
-def visits(events: DataFrame, gap_s: int = VISIT_GAP_S, chunks: int | None = None,
-           sample: DataFrame | None = None) -> DataFrame:
-    """Each user's views cut into visits at gaps of ``gap_s`` seconds or more.
+def visit_products(events: DataFrame, gap_s: int = VISIT_GAP_S, chunks: int | None = None,
+                   sample: DataFrame | None = None) -> DataFrame:
+    """How often each visit viewed each product (``seen``), and when ``last``.
 
-    Views are counted per visit and product first, so a long visit is never
-    gathered in one task. Users without a name form one sequence.
+    Each user's views are cut into visits at gaps of ``gap_s`` seconds or more. A visit is known by its
+    ``user``, a struct, and ``visit_start``. Users without a name form one sequence.
     """
     # As a struct, a missing name equals another missing name when rows are joined.
     named = events.select(F.struct("user_name").alias("user"), "received_at", "seq", "product")
@@ -92,10 +95,19 @@ def visits(events: DataFrame, gap_s: int = VISIT_GAP_S, chunks: int | None = Non
     starts = seen.withColumn("start", F.when(~F.col("has_prev") | (gap_us >= gap_s * US_PER_SECOND),
                                              F.col("received_at")))
     placed = ordered_scan(starts, ARRIVAL_ORDER, ["user"], running_max=["start"])
-    by_product = (placed.groupBy("user", F.col("max_start").alias("visit_start"), "product")
-                        .agg(F.count(F.lit(1)).alias("seen"), F.max("received_at").alias("last")))
+    return (placed.groupBy("user", F.col("max_start").alias("visit_start"), "product")
+                  .agg(F.count(F.lit(1)).alias("seen"), F.max("received_at").alias("last")))
+
+
+def visits(events: DataFrame, gap_s: int = VISIT_GAP_S, chunks: int | None = None,
+           sample: DataFrame | None = None) -> DataFrame:
+    """Each user's visits: how long they last, and how often they return to one product.
+
+    Views are counted per visit and product first, so a long visit is never
+    gathered in one task.
+    """
     named_views = F.when(F.col("product").isNotNull(), F.col("seen"))
-    return (by_product.groupBy("user", "visit_start")
+    return (visit_products(events, gap_s, chunks, sample).groupBy("user", "visit_start")
                       .agg(F.max("last").alias("visit_end"),
                            F.sum("seen").alias("views"),
                            F.count("product").alias("products"),
@@ -109,3 +121,34 @@ def browse_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and visit: how long it lasts, and how often it returns to one product."""
     events = browse_events(spark, tables_dir)
     return visits(events, sample=events.select("received_at"))
+
+
+def viewed_together(seen: DataFrame, block: int = BLOCK_PRODUCTS) -> DataFrame:
+    """For every two products that a visit viewed: how many visits viewed both, each, and the lift over chance.
+
+    ``seen`` has one row per visit and product, as made by :func:`visit_products`. The products of a long
+    visit are dealt into blocks, and each two blocks are paired by themselves, so its pairs are made in many tasks.
+    """
+    visit = ["user", "visit_start"]
+    products = seen.where("product is not null").select(*visit, "product")
+    total = seen.select(*visit).distinct().count()
+    held = products.groupBy("product").agg(F.count(F.lit(1)).alias("held"))
+
+    blocks = products.groupBy(*visit).agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).alias("blocks"))
+    dealt = products.join(blocks, visit).withColumn("own", F.pmod(F.xxhash64("product"), F.col("blocks")))
+    others = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
+    a = dealt.select(*visit, F.col("product").alias("product_a"), F.col("own").alias("i"), others.alias("j"))
+    b = dealt.select(*visit, F.col("product").alias("product_b"), F.col("own").alias("j"), others.alias("i"))
+    pairs = (a.join(b, [*visit, "i", "j"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("visits")))
+    for side in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("product").alias(f"product_{side}"), F.col("held").alias(f"visits_{side}")),
+                           f"product_{side}")
+    lift = F.col("visits") * F.lit(float(total)) / (F.col("visits_a").cast("double") * F.col("visits_b"))
+    return pairs.select("product_a", "product_b", "visits", "visits_a", "visits_b", lift.alias("lift"))
+
+
+def products_viewed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two products, how many visits viewed both and how far that exceeds chance."""
+    events = browse_events(spark, tables_dir)
+    return viewed_together(written(visit_products(events, sample=events.select("received_at")), "visit_products"))

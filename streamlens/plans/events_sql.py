@@ -129,8 +129,8 @@ HAT_PAIR_ALERT_STREAM = HAT_PAIRS
 HAT_PAIRS_BY_USER_STREAM = HAT_PAIRS_BY_USER
 COUNT_WINDOW_AVERAGE_STREAM = COUNT_WINDOW_AVERAGE_TTL
 
-BROWSE_VISITS = """
-WITH gaps AS (
+_VISIT_PRODUCTS = """
+gaps AS (
   SELECT *, coalesce(received_at - lag(received_at) OVER w < INTERVAL 30 MINUTE, false) AS continues
   FROM browse_events WINDOW w AS (PARTITION BY user_name ORDER BY received_at, seq)
 ),
@@ -143,9 +143,34 @@ by_product AS (
   SELECT user_name, visit, product, count(*) AS seen, min(received_at) AS first, max(received_at) AS last
   FROM numbered GROUP BY ALL
 )
+"""
+
+BROWSE_VISITS = "WITH " + _VISIT_PRODUCTS + """
 SELECT user_name, make_timestamp(epoch_us(min(first))) AS visit_start, make_timestamp(epoch_us(max(last))) AS visit_end,
        CAST(sum(seen) AS BIGINT) AS views, count(product) AS products,
        CAST(coalesce(sum(seen) FILTER (WHERE product = '帽子'), 0) AS BIGINT) AS hat_views,
        coalesce(max(seen) FILTER (WHERE product IS NOT NULL), 0) AS most_views
 FROM by_product GROUP BY user_name, visit
 """
+
+PRODUCTS_VIEWED_TOGETHER = "WITH " + _VISIT_PRODUCTS + """,
+held AS (SELECT product, count(*) AS visits FROM by_product WHERE product IS NOT NULL GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS visits
+  FROM by_product a JOIN by_product b ON a.user_name = b.user_name AND a.visit = b.visit AND a.product < b.product
+  GROUP BY ALL
+)
+SELECT product_a, product_b, pairs.visits, a.visits AS visits_a, b.visits AS visits_b,
+       pairs.visits::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT user_name, visit FROM by_product))
+         / (a.visits::DOUBLE * b.visits) AS lift
+FROM pairs JOIN held a ON product_a = a.product JOIN held b ON product_b = b.product
+"""
+
+READING_OUTLIERS = """
+WITH present AS (SELECT * FROM keyed_values WHERE value IS NOT NULL),
+levels AS (SELECT key_id, median(value) AS median FROM present GROUP BY key_id),
+apart AS (SELECT *, abs(value - median) AS apart FROM present JOIN levels USING (key_id)),
+usual AS (SELECT key_id, median(apart) AS mad FROM apart GROUP BY key_id)
+SELECT seq, key_id, value, make_timestamp(epoch_us(received_at)) AS received_at, median, mad
+FROM apart JOIN usual USING (key_id) WHERE apart > 5 * mad
+"""

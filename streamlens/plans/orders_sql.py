@@ -205,3 +205,38 @@ SELECT user_id, count(*) AS deliveries,
                               <= max_before_ms - 5000000) AS late
 FROM marked GROUP BY user_id
 """
+
+ORDER_VIEW_ATTRIBUTION = "WITH " + _ORDERS + """,
+viewed AS (
+  SELECT o.line_id, arg_max(struct_pack(seq := b.seq, product := b.product),
+                            struct_pack(at := b.received_at, seq := b.seq)) AS last
+  FROM orders o JOIN browse_events b
+    ON b.user_name = o.user_id AND b.product IS NOT NULL
+   AND epoch_us(b.received_at) <= epoch_us(o.event_time)
+   AND epoch_us(b.received_at) > epoch_us(o.event_time) - 1800000000
+  GROUP BY o.line_id
+)
+SELECT line_id, user_id, event_time, amt, last.seq AS view_seq, last.product AS product
+FROM orders LEFT JOIN viewed USING (line_id)
+"""
+
+LIVE_REVENUE_STREAM = "WITH " + _ORDERS + """
+SELECT make_timestamp((event_seconds - ((event_seconds % 60) + 60) % 60) * 1000000) AS minute,
+       count(*) AS orders, CAST(sum(amt_exact) AS DOUBLE) AS revenue
+FROM orders GROUP BY ALL
+"""
+
+_TIMED_OK = r"""len(string_split(line, ',')) >= 2 AND regexp_full_match(string_split(line, ',')[2], '-?[0-9]+')
+  AND coalesce(TRY_CAST(string_split(line, ',')[2] AS BIGINT) BETWEEN -62135596800 AND 253402300799, false)"""
+
+NIGHTLY_FEED_LOAD = "WITH " + _ORDERS + f""",
+received AS (
+  SELECT 'order_lines' AS source, line_id, received_at, line_id IN (SELECT line_id FROM orders) AS ok FROM order_lines
+  UNION ALL SELECT 'timed_lines', line_id, received_at, {_TIMED_OK} FROM timed_lines
+  UNION ALL SELECT 'text_lines', line_id, received_at, line IS NOT NULL FROM text_lines
+)
+SELECT source, CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS arrival_date, count(*) AS raw_rows,
+       count(*) - count(DISTINCT line_id) AS copies, count(DISTINCT line_id) FILTER (WHERE ok) AS loaded,
+       count(DISTINCT line_id) FILTER (WHERE NOT ok) AS rejected
+FROM received GROUP BY ALL
+"""

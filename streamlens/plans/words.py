@@ -10,17 +10,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.text import tokens, word
+from streamlens.functions.timecols import hour_of
 from streamlens.operators.ranking import top_n
 from streamlens.operators.windows import tumbling_window_ts
 from streamlens.sources import load_table, one_per_delivery
 
 ARRIVAL_WINDOW_S = 30
 TOP_WORDS = 2
+KEYWORDS = 10
+NO_TEXT = "no_text"
 
 # The declared record type of a word count: word and a 64-bit frequency.
 WORD_COUNT = T.StructType([
@@ -35,6 +38,17 @@ def text_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.where(F.col("line").isNotNull())
 
 
+def write_text_ingest(spark: SparkSession, tables_dir: str, texts_out: str, rejects_out: str) -> None:
+    """Write one row per text delivery, and set deliveries without a line aside."""
+    lines = one_per_delivery(load_table(spark, tables_dir, "text_lines")).persist()
+    try:
+        lines.where("line is not null").write.mode("overwrite").parquet(texts_out)
+        (lines.where("line is null").withColumn("reason", F.lit(NO_TEXT))
+              .write.mode("overwrite").parquet(rejects_out))
+    finally:
+        lines.unpersist()
+
+
 def line_tokens_of(lines: DataFrame) -> DataFrame:
     """line_id, 1-based position and token of every token."""
     exploded = lines.select("line_id", F.posexplode(tokens("line")).alias("pos", "token"))
@@ -104,3 +118,36 @@ def window_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = top_n(counts, ["window_start", "window_end"],
                    [F.col("frequency").desc(), F.col("word").asc()], TOP_WORDS)
     return ranked.select("window_start", "window_end", F.col("rank").cast("int"), "word", "frequency")
+
+
+def keywords(counts: DataFrame, group: str, n: int = KEYWORDS) -> DataFrame:
+    """The words that most set each group apart from all others together.
+
+    ``counts`` has ``group``, ``word`` and ``frequency``, one row per group and word. A word's score is the
+    log-likelihood ratio of its frequency in the group and elsewhere; only words that are more frequent in
+    the group, by share, are ranked. Equal scores go by word.
+    """
+    words = counts.groupBy("word").agg(F.sum("frequency").alias("_everywhere"))
+    # One row per group, so the sum over all groups is small.
+    sizes = counts.groupBy(group).agg(F.sum("frequency").alias("_size"))
+    sizes = sizes.withColumn("_all", F.sum("_size").over(Window.partitionBy()))
+    wide = {name: F.col(column).cast("decimal(19,0)") for name, column in
+            (("a", "frequency"), ("c", "_size"), ("b", "_rest"), ("d", "_others"))}
+    both = (counts.join(words, "word").join(sizes, group)
+            .withColumn("_rest", F.col("_everywhere") - F.col("frequency"))
+            .withColumn("_others", F.col("_all") - F.col("_size"))
+            .where(wide["a"] * wide["d"] > wide["b"] * wide["c"]))
+    a, b, c, d = (F.col(x).cast("double") for x in ("frequency", "_rest", "_size", "_others"))
+    here, elsewhere = c * (a + b) / (c + d), d * (a + b) / (c + d)
+    score = 2 * (a * F.ln(a / here) + F.when(b == 0, 0.0).otherwise(b * F.ln(b / elsewhere)))
+    ranked = top_n(both.withColumn("score", score), [group], [F.col("score").desc(), F.col("word").asc()], n)
+    return ranked.select(group, F.col("rank").cast("int"), "word", "frequency", "score")
+
+
+def hourly_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that most set each hour's text apart from all other hours."""
+    lines = text_deliveries(spark, tables_dir).select(hour_of("received_at").alias("hour"),
+                                                      F.explode(tokens("line")).alias("token"))
+    counts = (lines.where("token <> ''").groupBy("hour", word(F.col("token"), lowercase=True).alias("word"))
+              .agg(F.count(F.lit(1)).alias("frequency")))
+    return keywords(counts, "hour")

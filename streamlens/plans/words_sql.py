@@ -53,3 +53,23 @@ FROM ranked WHERE rnk <= 2
 """
 
 ARRIVAL_WINDOW_WORD_COUNT_STREAM = ARRIVAL_WINDOW_WORD_COUNT
+
+HOURLY_KEYWORDS = "WITH " + _LINES + r""",
+words AS (
+  SELECT date_trunc('hour', make_timestamp(epoch_us(received_at))) AS hour, lower(token) AS word,
+         count(*)::DOUBLE AS a
+  FROM toks WHERE token <> '' GROUP BY ALL
+),
+counted AS (
+  SELECT *, sum(a) OVER (PARTITION BY word) - a AS b, sum(a) OVER (PARTITION BY hour) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY hour) AS d
+  FROM words
+),
+scored AS (
+  SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+                 + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / (d * (a + b) / (c + d))) END) AS score
+  FROM counted WHERE a * d > b * c
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY score DESC, word) AS rank FROM scored)
+SELECT hour, CAST(rank AS INTEGER) AS rank, word, CAST(a AS BIGINT) AS frequency, score FROM ranked WHERE rank <= 10
+"""

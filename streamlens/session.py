@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on. Time arithmetic is done on epoch microseconds, so
 # results do not depend on the session time zone; UTC only keeps shown values
@@ -73,3 +73,10 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write a result that is needed more than once below the checkpoint root, and read it back."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

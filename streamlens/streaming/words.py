@@ -54,19 +54,13 @@ def run_window_word_count_stream(spark: SparkSession, tables_dir: str, folder: s
                 .option("path", out).option("checkpointLocation", os.path.join(folder, "checkpoint"))
                 .start())
 
-    query = start(replay.stream())
-    try:
-        for k in replay.slices:
-            replay.publish(k)
-            query.processAllAvailable()
-        replay.publish_end("received_at")
-        query.processAllAvailable()
-        # One more trigger lets the stateful operator evict behind the moved watermark.
-        replay.spark.createDataFrame([], replay.schema).write.mode("append").parquet(replay.input)
-        query.processAllAvailable()
-    finally:
-        query.stop()
-        query.awaitTermination(600)
+    # Slices land whole between runs, so no line is read far behind others of its slice.
+    run_replay(start, replay)
+    replay.publish_end("received_at")
+    run_replay(start, replay, slices=[])
+    # One more trigger lets the stateful operator evict behind the moved watermark.
+    replay.spark.createDataFrame([], replay.schema).write.mode("append").parquet(replay.input)
+    run_replay(start, replay, slices=[])
     return spark.read.parquet(out)
 
 
