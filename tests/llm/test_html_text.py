@@ -23,6 +23,22 @@ def test_regions_without_an_article_element():
     assert main_text(page) == "\n".join(["Title", *[STORY] * 5, "End."])
 
 
+def test_one_long_paragraph_does_not_hide_short_ones():
+    blocks = ["word " * 4000] + [f"{STORY} {i}" for i in range(10)] + ["The end."]
+    for tag in ("section", "div"):
+        page = "<body>" + "".join(f"<{tag}><p>{block}</p></{tag}>" for block in blocks)
+        page += f'<{tag}><a href="/1">Next</a> <a href="/2">Previous</a></{tag}></body>'
+        assert main_text(page) == "\n".join(block.strip() for block in blocks)
+    apart = f"<div><div>{blocks[0]}</div></div><div><div>{STORY}</div></div>"
+    assert main_text(apart) == f"{blocks[0].strip()}\n{STORY}"
+
+
+def test_only_whole_names_mark_a_part():
+    page = f'''<article><p>{STORY}</p><div class="related-work">Earlier work.</div><p class="promotion">A promotion.</p>
+    <p class="x sponsored">Buy.</p><div id="cookie_notice">Cookies.</div><ul class="share-buttons"><li>Share</ul></article>'''
+    assert main_text(page) == f"{STORY}\nEarlier work.\nA promotion."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "plain text", "<p>unclosed", "<article></article>", "<head><title>x</title><p>late",
         "a &lt;b&gt; &#233; & c &", "<script>x",
