@@ -24,7 +24,7 @@ def all_pairs(shared: DataFrame) -> DataFrame:
     """Every pair ``a`` - ``b`` within each bucket; only for buckets of a few members."""
     return (shared.groupBy("bucket").agg(F.collect_list("member").alias("all"))
             .select("bucket", F.explode("all").alias("a"), "all")
-            .select("bucket", "a", F.explode("all").alias("b"))
+            .select("bucket", "a", F.explode("all").alias("b"), F.lit(None).cast("long").alias("leader_id"))
             .where("a.id < b.id"))
 
 
@@ -33,17 +33,18 @@ def pairs_with_leaders(shared: DataFrame, leaders: DataFrame) -> DataFrame:
     led = shared.join(leaders, "bucket").where("member.id <> leader.id")
     first = F.col("member.id") < F.col("leader.id")
     return led.select("bucket", F.when(first, F.col("member")).otherwise(F.col("leader")).alias("a"),
-                      F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"))
+                      F.when(first, F.col("leader")).otherwise(F.col("member")).alias("b"),
+                      F.col("leader.id").alias("leader_id"))
 
 
 def candidate_pairs(members: DataFrame, small: int = SMALL_BUCKET, finer: str | None = None) -> DataFrame:
-    """``bucket``, ``a`` and ``b`` for pairs of members that share a bucket, in number linear in the members.
+    """``bucket``, ``a``, ``b`` and ``leader_id`` for pairs of members that share a bucket, in number linear in the members.
 
     ``members`` has ``bucket`` and ``member``, a struct that begins with a long ``id``.
     In buckets of up to ``small`` members all pairs are made. In a larger one each
     member is paired with its leader: the one that meets the most others over
     all buckets. In a group of copies of one text that is the original, which all
-    copies resemble, even if they differ more from each other.
+    copies resemble, even if they differ more from each other. ``leader_id`` tells which of the two it is.
 
     ``finer`` names a field of ``member``, a second key. Large buckets are then also
     divided by it, and the parts paired in the same way, with leaders drawn by
