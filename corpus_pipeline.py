@@ -34,8 +34,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace live credentials in the texts."""
-    return mask_live_secrets(docs)
+    """Replace live credentials in the texts.
+
+    Owners are counted over all documents of ``tables_dir``: once copies are gone, an example that many
+    had published would look like one owner's live credential.
+    """
+    return mask_live_secrets(docs, corpus_table(spark, tables_dir, "documents", "doc_id", "source", "text"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -56,8 +56,30 @@ def _candidates(texts: pd.Series) -> pd.Series:
     return pd.Series([candidates(t) for t in texts], dtype=object)
 
 
+def _found_in(docs: DataFrame, repository: str, owner: str, *more: Column) -> DataFrame:
+    return docs.select(*more, F.col(repository).cast("string").alias("repository"),
+                       F.col(owner).cast("string").alias("owner"), F.pandas_udf(_candidates, FOUND)("text").alias("found"))
+
+
+def _each(found: DataFrame, *more: str) -> DataFrame:
+    return (found.where(F.size("found") > 0).select(*more, "repository", "owner", F.explode("found").alias("f"))
+            .withColumn("hash", F.sha2("f.value", 256)))
+
+
+def ownership(values: DataFrame) -> DataFrame:
+    """How many distinct ``repositories`` and ``owners`` hold each ``hash``.
+
+    The counts are written first. Spark can then split a value that very many documents hold over several
+    tasks when they are joined, which it cannot do while it still counts.
+    """
+    # Distinct pairs first, so a value that is copied everywhere is counted from few rows.
+    repositories, owners = (values.select("hash", name).distinct().groupBy("hash").agg(F.count(name).alias(found_in))
+                            for name, found_in in (("repository", "repositories"), ("owner", "owners")))
+    return stored(repositories.join(owners, "hash"), "ownership")
+
+
 def scan_secrets(docs: DataFrame, repository: str, owner: str, example_owners: int = EXAMPLE_OWNERS,
-                 keep_text: bool = False) -> DataFrame:
+                 keep_text: bool = False, corpus: DataFrame | None = None) -> DataFrame:
     """Add ``secrets`` to documents with a ``text``: every finding by start and kind.
 
     Each has ``start``, ``end`` (code points), ``kind``, ``repositories`` and
@@ -68,20 +90,20 @@ def scan_secrets(docs: DataFrame, repository: str, owner: str, example_owners: i
     findings have an empty list, repeated documents stay repeated, and a column named
     ``secrets`` is replaced. The documents are written once to the shared folder,
     with their text only if ``keep_text`` asks for it in the result.
+
+    ``corpus`` has documents whose owners count too, with the same columns. Where copies were
+    removed from ``docs``, it tells who else had published a value.
     """
     docs = docs.drop("secrets")
     kept = [c for c in docs.columns if keep_text or c != "text"]
-    found = docs.select(F.struct(*kept).alias("doc"), F.col(repository).cast("string").alias("repository"),
-                        F.col(owner).cast("string").alias("owner"),
-                        F.pandas_udf(_candidates, FOUND)("text").alias("found"))
-    found = stored(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    each = (found.where(F.size("found") > 0)
-            .select("row", "repository", "owner", F.explode("found").alias("f"))
-            .withColumn("hash", F.sha2("f.value", 256)))
-    # Distinct pairs first, so a value that is copied everywhere is counted from few rows.
-    repositories, owners = (each.select("hash", name).distinct().groupBy("hash").agg(F.count(name).alias(found_in))
-                            for name, found_in in (("repository", "repositories"), ("owner", "owners")))
-    counts = repositories.join(owners, "hash")
+    found = stored(_found_in(docs, repository, owner, F.struct(*kept).alias("doc"))
+                   .withColumn("row", F.monotonically_increasing_id()), "secrets")
+    each = _each(found, "row")
+    values = each.select("hash", "repository", "owner")
+    if corpus is not None:
+        others = _each(_found_in(corpus, repository, owner)).select("hash", "repository", "owner")
+        values = values.unionAll(stored(others.distinct(), "values"))
+    counts = ownership(values)
     judged = (each.join(counts, "hash")
               .where((F.col("f.kind") < 3) | (F.col("owners") <= 1))
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
@@ -125,12 +147,12 @@ def _masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def mask_live_secrets(docs: DataFrame) -> DataFrame:
+def mask_live_secrets(docs: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
     """Documents with each live credential replaced by ``<secret>``; published examples stay.
 
-    ``n_chars`` follows the new text. Other columns and rows stay as they are.
+    Owners are counted over ``docs`` and ``corpus``, as in :func:`scan_secrets`. ``n_chars`` follows the new text. Other columns and rows stay as they are.
     """
-    found = scan_secrets(docs, repository="doc_id", owner="source", keep_text=True)
+    found = scan_secrets(docs, repository="doc_id", owner="source", keep_text=True, corpus=corpus)
     live = F.filter("secrets", lambda s: s["live"])
     changed = found.where(F.size(live) > 0).withColumn("text", F.pandas_udf(_masked, "string")("text", live))
     changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
