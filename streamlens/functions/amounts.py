@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,15 +73,24 @@ def _in_order(total: Column) -> Column:
     return _carried(_carried(_carried(total, "low", "main", 27, "1e-18"), "main", "high", 9), "high", "top", 27)
 
 
-def exact_total(amount: str) -> Column:
-    """Aggregate: the exact sum of a column of :func:`exact_amount`, as a value that sorts by size."""
-    top, high, main, low = [F.sum(f"{amount}.{name}") for name in PARTS]
+def exact_total(amount: str, window: WindowSpec | None = None) -> Column:
+    """Aggregate: the exact sum of a column of :func:`exact_amount` or of totals, as a value that sorts by size.
+
+    With a ``window``, the sum over its rows; zero if it has none.
+    """
+    sums = [F.sum(f"{amount}.{name}") for name in PARTS]
+    top, high, main, low = sums if window is None else [part.over(window) for part in sums]
     ordinary = top.isNull() & high.isNull() & low.isNull() & main.between(0, 999_999_999)
     zero = F.lit(Decimal(0))
     parts = {name: F.coalesce(part, zero) for name, part in zip(PARTS, (top, high, main, low))}
     return F.when(ordinary, _total(top=zero, high=zero, main=main, low=zero)).otherwise(_in_order(_total(**parts)))
 
 
+def sum_of_two(a: str, b: str) -> Column:
+    """The exact sum of two totals."""
+    return _in_order(_total(**{name: F.col(f"{a}.{name}") + F.col(f"{b}.{name}") for name in TOTAL}))
+
+
 def total_as_double(total: str) -> Column:
     """The double next to an exact total."""
     def digits(size: Column) -> Column:

@@ -83,7 +83,8 @@ def _order_key(df: DataFrame, order_by: Sequence[str]) -> Column:
 
 def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[str] = (),
                  lags: Sequence[str] = (), running_max: Sequence[str] = (),
-                 max_inclusive: bool = True, number: str | None = None) -> DataFrame:
+                 max_inclusive: bool = True, number: str | None = None,
+                 running_sum: Sequence[str] = ()) -> DataFrame:
     """Per row, in ``order_by`` order within ``partition_by`` (df must carry ``_chunk``).
 
     - ``lags``: ``prev_<c>`` is ``c`` of the previous row (null for the first);
@@ -91,6 +92,7 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
     - ``running_max``: ``max_<c>`` is the maximum of ``c`` over the rows up to
       and including this one (``max_inclusive``) or strictly before it.
     - ``number``: a 1-based row number column of that name.
+    - ``running_sum``: ``sum_<c>`` is the sum of ``c`` up to and including this row.
 
     ``order_by`` must order rows totally within a key (for example arrival
     time, then a unique id), and the chunk must be a non-decreasing function
@@ -106,6 +108,8 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
         local = local.withColumn(f"_lprev_{c}", F.lag(c).over(w))
     for c in running_max:
         local = local.withColumn(f"_lmax_{c}", F.max(c).over(frame))
+    for c in running_sum:
+        local = local.withColumn(f"_lsum_{c}", F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)))
 
     # The last row of each chunk, one max_by per carried column. Ordered by a
     # single fixed-width key where possible, so that the summary keeps hash
@@ -116,6 +120,8 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
         aggs.append(F.max_by(F.col(c), last_key).alias(f"_last_{c}"))
     for c in running_max:
         aggs.append(F.max(c).alias(f"_cmax_{c}"))
+    for c in running_sum:
+        aggs.append(F.sum(c).alias(f"_csum_{c}"))
     summary = df.groupBy(*keys).agg(*aggs)
 
     ws = Window.partitionBy(*partition_by).orderBy(CHUNK) if partition_by else Window.orderBy(CHUNK)
@@ -126,6 +132,8 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
         carry_cols.append(F.lag(f"_last_{c}").over(ws).alias(f"_plast_{c}"))
     for c in running_max:
         carry_cols.append(F.max(f"_cmax_{c}").over(before).alias(f"_pmax_{c}"))
+    for c in running_sum:
+        carry_cols.append(F.coalesce(F.sum(f"_csum_{c}").over(before), F.lit(0)).alias(f"_psum_{c}"))
     carry = summary.select(*carry_cols)
     if not partition_by:
         carry = F.broadcast(carry)
@@ -141,6 +149,9 @@ def ordered_scan(df: DataFrame, order_by: Sequence[str], partition_by: Sequence[
                                  .otherwise(F.col(f"_lprev_{c}")))
     for c in running_max:
         out = out.withColumn(f"max_{c}", F.greatest(F.col(f"_lmax_{c}"), F.col(f"_pmax_{c}")))
+    for c in running_sum:
+        out = out.withColumn(f"sum_{c}", F.coalesce(f"_lsum_{c}", F.lit(0)) + F.col(f"_psum_{c}"))
     internal = ["_lrn", "_offset", *[f"_plast_{c}" for c in lags], *[f"_lprev_{c}" for c in lags],
-                *[f"_lmax_{c}" for c in running_max], *[f"_pmax_{c}" for c in running_max]]
+                *[f"_lmax_{c}" for c in running_max], *[f"_pmax_{c}" for c in running_max],
+                *[f"_lsum_{c}" for c in running_sum], *[f"_psum_{c}" for c in running_sum]]
     return out.drop(*[c for c in internal if c in out.columns])

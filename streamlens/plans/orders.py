@@ -22,6 +22,7 @@ from streamlens.functions.timecols import US_PER_SECOND, arrival_key, epoch_ms,
 from streamlens.operators.lateness import max_event_before
 from streamlens.operators.ranking import top_n, top_n_distinct
 from streamlens.operators.windows import sliding_windows
+from streamlens.session import written
 from streamlens.sources import load_table, one_per_delivery
 
 WINDOW_SIZE_S = 10
@@ -200,13 +201,19 @@ def with_watermark_before(orders: DataFrame, sample: DataFrame | None = None,
     return out.drop("_event_ms")
 
 
-def late_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = None,
-               chunks: int | None = None) -> DataFrame:
-    """(delivery, window) pairs a watermark with ``delay_s`` drops."""
+def judged_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = None,
+                 chunks: int | None = None) -> DataFrame:
+    """(delivery, window) pairs, and whether a watermark with ``delay_s`` drops them (``late``)."""
     marked = with_watermark_before(orders, sample, chunks)
     marked = marked.withColumn("watermark_ms", F.col("max_before_ms") - F.lit(delay_s * 1000))
     windows = sliding_windows(marked, "event_seconds", WINDOW_SIZE_S, WINDOW_SLIDE_S)
-    return windows.where(epoch_ms("window_end") <= F.col("watermark_ms"))
+    return windows.withColumn("late", F.coalesce(epoch_ms("window_end") <= F.col("watermark_ms"), F.lit(False)))
+
+
+def late_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = None,
+               chunks: int | None = None) -> DataFrame:
+    """(delivery, window) pairs a watermark with ``delay_s`` drops."""
+    return judged_pairs(orders, delay_s, sample, chunks).where("late").drop("late")
 
 
 def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +224,34 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("line_id", "user_id", "event_seconds", "window_start", "window_end", "watermark_ms")
 
 
+def corrected_places(pairs: DataFrame) -> DataFrame:
+    """Top places that change once late orders count too, from :func:`judged_pairs`.
+
+    Only windows with a late order can change, so only these are ranked, without and with the late ones.
+    """
+    late = pairs.where("late").select("window_start").distinct()
+    touched = written(pairs.join(late, "window_start", "left_semi"), "touched_windows")
+
+    def places(of: DataFrame, prefix: str) -> DataFrame:
+        return top_spenders(window_totals(of)).select(
+            "window_start", "rank", F.col("user_id").alias(f"{prefix}_user"), F.col("amt").alias(f"{prefix}_amt"))
+
+    both = places(touched.where("not late"), "published").join(
+        places(touched, "complete"), ["window_start", "rank"], "full_outer")
+    same = (F.col("published_user").eqNullSafe(F.col("complete_user"))
+            & F.col("published_amt").eqNullSafe(F.col("complete_amt")))
+    return both.where(~same)
+
+
+def top_two_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every published top-two place that late orders change, with who held it and who should have."""
+    raw = load_table(spark, tables_dir, "order_lines")
+    pairs = written(judged_pairs(orders_table(spark, tables_dir), LONG_DELAY_S, sample=raw.select("received_at"))
+                    .select("window_start", "window_end", "user_id", "amt_exact", "event_seconds", "received_at",
+                            "line_id", "late"), "judged_pairs")
+    return corrected_places(pairs)
+
+
 def late_under(delay_s: int) -> Column:
     """Whether a watermark with ``delay_s`` drops a delivery from at least one window.
 

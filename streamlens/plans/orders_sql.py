@@ -240,3 +240,41 @@ SELECT source, CAST(make_timestamp(epoch_us(received_at)) AS DATE) AS arrival_da
        count(DISTINCT line_id) FILTER (WHERE NOT ok) AS rejected
 FROM received GROUP BY ALL
 """
+
+REFUND_MATCHING = "WITH " + _ORDERS + """,
+stepped AS (
+  SELECT *, abs(amt_exact) AS size, sign(amt_exact) AS step,
+         sum(sign(amt_exact)) OVER (PARTITION BY user_id, abs(amt_exact) ORDER BY event_seconds, line_id
+                                    ROWS UNBOUNDED PRECEDING) AS open
+  FROM orders WHERE amt_exact <> 0
+),
+matched AS (
+  SELECT r.line_id, arg_max(struct_pack(id := s.line_id, at := s.event_time),
+                            struct_pack(at := s.event_seconds, id := s.line_id)) AS sale
+  FROM stepped r JOIN stepped s
+    ON r.step < 0 AND s.step > 0 AND s.user_id = r.user_id AND s.size = r.size AND s.open = r.open + 1
+   AND (s.event_seconds, s.line_id) < (r.event_seconds, r.line_id)
+  GROUP BY r.line_id
+)
+SELECT line_id, user_id, event_time, amt, sale.id AS sale_line_id, sale.at AS sale_time
+FROM stepped LEFT JOIN matched USING (line_id) WHERE step < 0
+"""
+
+BUYER_REVENUE_SHARE = "WITH " + _ORDERS + """,
+buyers AS (
+  SELECT user_id, count(*) AS orders, sum(amt_exact) AS total FROM orders GROUP BY user_id
+)
+SELECT user_id, orders, CAST(total AS DOUBLE) AS revenue,
+       row_number() OVER (ORDER BY total DESC, user_id) AS rank,
+       CAST(sum(total) OVER (ORDER BY total DESC, user_id ROWS UNBOUNDED PRECEDING) AS DOUBLE)
+         / nullif(CAST(sum(total) OVER () AS DOUBLE), 0) AS running_share
+FROM buyers
+"""
+
+TOP_TWO_CORRECTIONS = f"""
+SELECT coalesce(p.window_start, c.window_start) AS window_start, coalesce(p.rank, c.rank) AS rank,
+       p.user_id AS published_user, p.amt AS published_amt, c.user_id AS complete_user, c.amt AS complete_amt
+FROM ({TOP_SPENDERS_STREAM}) AS p FULL JOIN ({SLIDING_TOP_TWO}) AS c
+  ON p.window_start = c.window_start AND p.rank = c.rank
+WHERE p.user_id IS DISTINCT FROM c.user_id OR p.amt IS DISTINCT FROM c.amt
+"""
