@@ -45,17 +45,28 @@ def number_groups(df: DataFrame, keys: Sequence[str], ts_col: str, order_by: Seq
                 .drop("_start", "max__start", CHUNK))
 
 
+def group_sums(df: DataFrame, keys: Sequence[str], value: str, ts_col: str, order_by: Sequence[str], seq: str,
+               n: int = 2, ttl_s: float | None = None, chunks: int | None = None,
+               sample: DataFrame | None = None) -> DataFrame:
+    """One row per group, complete or not: its ``size``, ``sum``, and ``seq`` and ``ts_col`` of its last reading."""
+    present = df.where(F.col(value).isNotNull())
+    grouped = number_groups(present, keys, ts_col, order_by, n, ttl_s, chunks, sample)
+    return (grouped.groupBy(*keys, "_run", "_group")
+                   .agg(F.count(F.lit(1)).alias("size"),
+                        F.sum(F.col(value).cast("decimal(38,0)")).alias("sum"),
+                        F.max_by(F.col(seq), F.col("_rn")).alias(seq),
+                        F.max(ts_col).alias(ts_col)))
+
+
+def group_averages(groups: DataFrame, keys: Sequence[str], seq: str, n: int = 2) -> DataFrame:
+    """The complete groups of :func:`group_sums`: keys, ``seq`` of the last reading, ``n``, ``average``."""
+    return groups.where(F.col("size") == n).select(*keys, seq, F.col("size").cast("bigint").alias("n"),
+                                                   F.expr(f"sum div {n}").cast("bigint").alias("average"))
+
+
 def count_window_average(df: DataFrame, keys: Sequence[str], value: str, ts_col: str,
                          order_by: Sequence[str], seq: str, n: int = 2,
                          ttl_s: float | None = None, chunks: int | None = None,
                          sample: DataFrame | None = None) -> DataFrame:
     """One row per complete group: keys, ``seq`` of its last reading, ``n``, ``average``."""
-    present = df.where(F.col(value).isNotNull())
-    grouped = number_groups(present, keys, ts_col, order_by, n, ttl_s, chunks, sample)
-    out = (grouped.groupBy(*keys, "_run", "_group")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.sum(F.col(value).cast("decimal(38,0)")).alias("_sum"),
-                       F.max_by(F.col(seq), F.col("_rn")).alias(seq))
-                  .where(F.col("n") == n))
-    return out.select(*keys, seq, F.col("n").cast("bigint").alias("n"),
-                      F.expr(f"_sum div {n}").cast("bigint").alias("average"))
+    return group_averages(group_sums(df, keys, value, ts_col, order_by, seq, n, ttl_s, chunks, sample), keys, seq, n)

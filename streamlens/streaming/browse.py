@@ -1,33 +1,26 @@
 """Hat alerts on the browse stream.
 
-Per user, Spark's ``applyInPandasWithState`` keeps each user's last event in
-state: every micro-batch, a user's new events are sorted by arrival, the
-remembered last event is put in front, and adjacent hat pairs are found with
-a vectorised shift. A pair split across micro-batches is therefore found.
-
-Unkeyed, the "last event" is one value for the whole stream. Instead of one
-state key (which would put every batch in one task), a ``foreachBatch``
-handler keeps the last event of each batch in a small table and runs the
-chunked arrival scan over the batch with that event in front.
+Every micro-batch is searched with the same chunked arrival scan as the stored feed, with earlier
+events put in front of it, so a pair split across micro-batches is found and a user with a large
+share of a batch is spread over many tasks. Per user, only last events that are hat views are
+handed on from batch to batch, as no other can begin a pair. Unkeyed, it is the last event of all.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamlens.functions.formatting import HAT, HAT_ALERT_SUFFIX
+from streamlens.functions.formatting import HAT
+from streamlens.functions.timecols import arrival_key
 from streamlens.plans import browse as batch
 from streamlens.session import work_dir
 from streamlens.sources import load_table
 from streamlens.sources.replay import ArrivalReplay, Slices
-from streamlens.streaming.runner import BatchTable, run_replay
+from streamlens.streaming.runner import BatchTable, CarriedTable, run_replay
 
 DEFAULT_SLICES = 4
 
@@ -49,32 +42,23 @@ LAST_EVENT = T.StructType([
 ])
 
 
-def _alert(user: pd.Series, n: pd.Series) -> pd.Series:
-    shown = n.map(lambda v: "null" if pd.isna(v) else str(int(v)))
-    return user + ":" + shown + HAT_ALERT_SUFFIX
-
-
-def user_hat_pairs(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the user's last (seq, product). Emits one row per hat pair."""
-    events = pd.concat(list(chunks), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-    prev_seq = events["seq"].shift(1)
-    prev_product = events["product"].shift(1)
-    if state.exists:
-        last_seq, last_product = state.get
-        prev_seq.iloc[0] = last_seq
-        prev_product.iloc[0] = last_product
-    hit = (events["product"] == HAT) & (prev_product == HAT)
-    last = events.iloc[-1]
-    state.update((int(last["seq"]), None if pd.isna(last["product"]) else last["product"]))
-    found = events[hit.fillna(False)]
-    if len(found):
-        yield pd.DataFrame({
-            "user_name": found["user_name"],
-            "first_seq": prev_seq[hit.fillna(False)].astype("int64"),
-            "second_seq": found["seq"].astype("int64"),
-            "n": found["n"].astype("Int64"),
-            "alert": _alert(found["user_name"], found["n"]),
-        })
+class UserHatAlerts:
+    """foreachBatch handler: consecutive hat views of each user, across batches."""
+
+    def __init__(self, spark: SparkSession, folder: str, chunks: int | None = None):
+        self.chunks = chunks
+        self.alerts = BatchTable(spark, os.path.join(folder, "alerts"), USER_ALERTS)
+        self.last = CarriedTable(spark, os.path.join(folder, "last_hats"), LAST_EVENT)
+
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        events = events.select(*LAST_EVENT.fieldNames()).unionByName(self.last.before(batch_id)).persist()
+        try:
+            self.alerts.write(batch.hat_matches(events, per_user=True, chunks=self.chunks), batch_id)
+            newest = events.groupBy("user_name").agg(
+                *[F.max_by(c, arrival_key("received_at", "seq")).alias(c) for c in LAST_EVENT.fieldNames() if c != "user_name"])
+            self.last.write(newest.where(F.col("product") == HAT), batch_id)
+        finally:
+            events.unpersist()
 
 
 def hat_pairs_by_user_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -84,16 +68,14 @@ def hat_pairs_by_user_stream(spark: SparkSession, tables_dir: str, folder: str |
     raw = load_table(spark, tables_dir, "browse_events")
     replay = ArrivalReplay(raw, "received_at", slices, os.path.join(folder, "replay"),
                            sample=raw.select("received_at"))
-    out = os.path.join(folder, "alerts")
+    handler = UserHatAlerts(spark, folder)
 
     def start(events: DataFrame):
-        alerts = events.groupBy("user_name").applyInPandasWithState(
-            user_hat_pairs, USER_ALERTS, "seq long, product string", "append", GroupStateTimeout.NoTimeout)
-        return (alerts.writeStream.outputMode("append").format("parquet").option("path", out)
+        return (events.writeStream.foreachBatch(handler)
                 .option("checkpointLocation", os.path.join(folder, "checkpoint")).start())
 
     run_replay(start, replay)
-    return spark.read.parquet(out)
+    return handler.alerts.read()
 
 
 class UnkeyedHatAlerts:

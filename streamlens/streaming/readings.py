@@ -1,14 +1,11 @@
 """Count-window averages on the reading stream, with expiring partial state.
 
-Per key, ``applyInPandasWithState`` keeps the reading waiting for a partner.
-Each micro-batch, a key's new readings are sorted by arrival and paired with
-the waiting one; a waiting reading is discarded when the next arrives 10
-seconds or more after it. State is given an event-time timeout 10 seconds
-after the waiting reading's arrival, so Spark drops it once the arrival
-watermark passes: state holds only keys with a reading still in its window,
-not every key ever seen.
-
-The wall-clock variant keeps the same per-key state in
+Each micro-batch puts the readings that were left waiting in front of its own and pairs them with the
+same chunked scan as the batch job, so a key with a large share of a batch is spread over
+many tasks. A waiting reading is discarded when the next arrives 10 seconds or more after it. Only
+readings from the last 10 seconds are handed on, so the state does not grow with the keys.
+
+The wall-clock variant keeps one waiting reading per key in
 ``transformWithStateInPandas`` with a processing-time TTL of 10 seconds, so
 expiry follows the real time at which Spark processes the readings.
 """
@@ -16,19 +13,18 @@ expiry follows the real time at which Spark processes the readings.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from streamlens.plans.readings import PAIR, TTL_S
+from streamlens.operators.pairing import group_averages, group_sums
+from streamlens.plans.readings import ARRIVAL_ORDER, PAIR, TTL_S
 from streamlens.session import work_dir
 from streamlens.sources import load_table
 from streamlens.sources.replay import ArrivalReplay, Slices
-from streamlens.streaming.runner import run_replay
+from streamlens.streaming.runner import BatchTable, CarriedTable, run_replay
 
 DEFAULT_SLICES = 4
 US = 1_000_000
@@ -39,7 +35,12 @@ AVERAGES = T.StructType([
     T.StructField("n", T.LongType()),
     T.StructField("average", T.LongType()),
 ])
-WAITING = "value long, seq long, received_us long"
+READING = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("key_id", T.LongType()),
+    T.StructField("value", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+])
 
 
 def _truncated_half(a: int, b: int) -> int:
@@ -70,26 +71,28 @@ def pair_readings(values: np.ndarray, seqs: np.ndarray, times_us: np.ndarray, wa
     return pairs, left
 
 
-def _key_pairs(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows[rows["value"].notna()].sort_values(["received_at", "seq"], kind="stable")
-    if rows.empty:
-        return
-    times = rows["received_at"].astype("datetime64[us]").astype("int64").to_numpy()
-    waiting = tuple(state.get) if state.exists else None
-    pairs, left = pair_readings(rows["value"].astype("int64").to_numpy(), rows["seq"].astype("int64").to_numpy(),
-                                times, waiting, TTL_S * US)
-    if left is None:
-        state.remove()
-    else:
-        state.update(left)
-        state.setTimeoutTimestamp(left[2] // 1000 + TTL_S * 1000)
-    if pairs:
-        yield pd.DataFrame({"key_id": [key[0]] * len(pairs), "seq": [p[0] for p in pairs],
-                            "n": [PAIR] * len(pairs), "average": [p[1] for p in pairs]})
+class PairAverages:
+    """foreachBatch handler: pair averages of each batch, with the readings left waiting put in front."""
+
+    def __init__(self, spark: SparkSession, folder: str, chunks: int | None = None):
+        self.chunks = chunks
+        self.averages = BatchTable(spark, os.path.join(folder, "averages"), AVERAGES)
+        self.waiting = CarriedTable(spark, os.path.join(folder, "waiting"), READING)
+
+    def __call__(self, readings: DataFrame, batch_id: int) -> None:
+        readings = readings.select(*READING.fieldNames()).unionByName(self.waiting.before(batch_id)).persist()
+        newest = readings.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        groups = group_sums(readings, ["key_id"], "value", "received_at", ARRIVAL_ORDER, "seq", n=PAIR, ttl_s=TTL_S,
+                            chunks=self.chunks).persist()
+        try:
+            self.averages.write(group_averages(groups, ["key_id"], "seq", PAIR), batch_id)
+            # A reading that has expired for its key is older than this too, as later ones arrive after the newest.
+            alive = F.unix_micros("received_at") > F.lit(newest) - TTL_S * US
+            left = groups.where((F.col("size") < PAIR) & alive)
+            self.waiting.write(left.withColumn("value", F.col("sum").cast("bigint")), batch_id)
+        finally:
+            groups.unpersist()
+            readings.unpersist()
 
 
 def count_window_average_stream(spark: SparkSession, tables_dir: str, folder: str | None = None,
@@ -99,15 +102,11 @@ def count_window_average_stream(spark: SparkSession, tables_dir: str, folder: st
     raw = load_table(spark, tables_dir, "keyed_values")
     replay = ArrivalReplay(raw, "received_at", slices, os.path.join(folder, "replay"),
                            sample=raw.select("received_at"))
-    out = os.path.join(folder, "averages")
+    handler = PairAverages(spark, folder)
 
     def start(readings: DataFrame):
-        averaged = (readings.withWatermark("received_at", f"{TTL_S} seconds")
-                    .groupBy("key_id")
-                    .applyInPandasWithState(_key_pairs, AVERAGES, WAITING, "append",
-                                            GroupStateTimeout.EventTimeTimeout))
-        return (averaged.writeStream.outputMode("append").format("parquet").option("path", out)
+        return (readings.writeStream.foreachBatch(handler)
                 .option("checkpointLocation", os.path.join(folder, "checkpoint")).start())
 
     run_replay(start, replay)
-    return spark.read.parquet(out)
+    return handler.averages.read()

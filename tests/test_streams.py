@@ -9,7 +9,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from streamlens.plans import browse as browse_jobs
 from streamlens.plans import events_sql, orders_sql, timed, timed_sql, words_sql
+from streamlens.plans import readings as reading_jobs
 from streamlens.sources.tables import SCHEMAS
 from streamlens.streaming import browse, items, orders, readings
 from streamlens.streaming import timed as timed_stream
@@ -49,6 +51,20 @@ def test_waiting_reading_expires(spark, scratch_dir):
     assert [(r.seq, r.average) for r in out.collect()] == [(3, 6)]
 
 
+def test_hot_key_over_many_batches_equals_batch_jobs(spark, scratch_dir):
+    # Made-up feeds in which one key has nearly all rows, with gaps that let waiting readings expire.
+    times = [at(i + 12 * (i // 7)) for i in range(120)]
+    write_feed(spark, scratch_dir, "keyed_values", [(i, 1 if i % 10 else 2, i * i if i % 11 else None, t)
+                                                    for i, t in enumerate(times)])
+    write_feed(spark, scratch_dir, "browse_events", [(i, "kim" if i % 10 else "lou", "帽子" if i % 3 else "shoe", i, t)
+                                                     for i, t in enumerate(times)])
+    cuts = times[5::29]
+    averages = readings.count_window_average_stream(spark, scratch_dir, folder(scratch_dir, "a"), slices=cuts)
+    assert sorted(averages.collect()) == sorted(reading_jobs.count_window_average_ttl(spark, scratch_dir).collect()) != []
+    alerts = browse.hat_pairs_by_user_stream(spark, scratch_dir, folder(scratch_dir, "b"), slices=cuts)
+    assert sorted(alerts.collect()) == sorted(browse_jobs.hat_pairs_by_user(spark, scratch_dir).collect()) != []
+
+
 def test_truncation_toward_zero(spark, scratch_dir):
     rows = [(1, 1, 3, at(0)), (2, 1, 4, at(1)), (3, 2, -3, at(2)), (4, 2, -4, at(3)), (5, 2, None, at(4))]
     write_feed(spark, scratch_dir, "keyed_values", rows)
