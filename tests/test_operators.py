@@ -138,3 +138,11 @@ def test_pairs_of_a_hot_name_come_from_several_tasks(spark):
             spark.conf.set(k, v)
     assert sorted((r.lid, r.rid) for r in got) == [(a, b) for a in range(200) for b in range(50)]
     assert len({r.task for r in got}) > 2
+
+
+def test_repeated_side_of_a_salted_join_is_not_collected_for_a_broadcast(spark):
+    left = spark.range(200).select(F.col("id").alias("lid"), (F.col("id") % 3).alias("name"))
+    right = spark.range(3).select(F.col("id").alias("rid"), F.col("id").alias("name"))
+    joined = equi_join(left, right, "name", "lid")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.lid, r.rid) for r in joined.collect()) == [(i, i % 3) for i in range(200)]
