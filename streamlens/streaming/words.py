@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from streamlens.functions.text import tokens
 from streamlens.plans.words import ARRIVAL_WINDOW_S
-from streamlens.session import work_dir
+from streamlens.session import keep_state_on_disk, work_dir
 from streamlens.sources import first_deliveries, load_table
 from streamlens.sources.replay import ArrivalReplay, Slices
 from streamlens.streaming.runner import BatchTable, run_replay
@@ -34,6 +34,7 @@ DEFAULT_SLICES = 4
 def window_word_counts(lines: DataFrame, ts_col: str = "received_at", size_s: int = ARRIVAL_WINDOW_S,
                        horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Streaming case-kept word count per tumbling window of ``ts_col``."""
+    keep_state_on_disk(lines.sparkSession)
     deduped = lines.withWatermark(ts_col, horizon).dropDuplicates(["line_id", ts_col])
     words = deduped.select(ts_col, F.explode(tokens("line")).alias("word"))
     counted = words.groupBy(F.window(ts_col, f"{size_s} seconds").alias("w"), "word").count()

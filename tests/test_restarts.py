@@ -8,6 +8,7 @@ import os
 import pytest
 
 from streamlens.plans import orders_sql
+from streamlens.session import STATE_STORE
 from streamlens.sources.tables import ORDER_LINES
 from streamlens.streaming import orders, revenue
 from streamlens.streaming.runner import stop_inside_batch
@@ -63,3 +64,14 @@ def test_a_batch_that_runs_again_changes_nothing(spark, scratch_dir):
 
 def test_revenue_of_the_replayed_feed_matches_sql(spark, odd_dir):
     assert_matches_sql(revenue.live_revenue_stream(spark, odd_dir), orders_sql.LIVE_REVENUE_STREAM, odd_dir)
+
+
+def test_ids_of_earlier_deliveries_are_kept_on_disk_whatever_the_session_says(spark, sf001, scratch_dir):
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        orders.run_order_ingest_stream(spark, sf001, folder=scratch_dir, slices=1)
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    with open(os.path.join(scratch_dir, "checkpoint", "offsets", "0")) as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
