@@ -51,7 +51,7 @@ def _total(**parts: Column) -> Column:
     return F.struct(*[parts[name].cast(kind).alias(name) for name, kind in TOTAL.items()])
 
 
-def _bound(value: Column, step: Callable[[Column], Column]) -> Column:
+def bound(value: Column, step: Callable[[Column], Column]) -> Column:
     """``step(value)``, computing ``value`` once however often the step uses it."""
     return F.transform(F.array(value), step)[0]
 
@@ -65,7 +65,7 @@ def _carried(total: Column, part: str, into: str, digits: int, unit: str = "1")
         over = F.call_function("div", total[part] - rest, base).cast("decimal(12,0)") * F.lit(Decimal(unit))
         return _total(**{name: total[name] for name in TOTAL} | {part: rest, into: total[into] + over})
 
-    return _bound(total, moved)
+    return bound(total, moved)
 
 
 def _in_order(total: Column) -> Column:
@@ -104,4 +104,4 @@ def total_as_double(total: str) -> Column:
     parts = {name: F.col(f"{total}.{name}") for name in TOTAL}
     negative = _in_order(_total(**{name: -part for name, part in parts.items()}))
     return (F.when((parts["top"] == 0) & (parts["high"] == 0) & (parts["low"] == 0), parts["main"].cast("double"))
-            .when(parts["top"] < 0, -_bound(negative, digits)).otherwise(_bound(F.col(total), digits)))
+            .when(parts["top"] < 0, -bound(negative, digits)).otherwise(bound(F.col(total), digits)))

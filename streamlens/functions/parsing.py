@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from streamlens.functions.amounts import exact_amount
+from streamlens.functions.amounts import bound, exact_amount
 from streamlens.functions.timecols import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS
 
 # An optional minus, digits, and optionally a point followed by digits.
@@ -43,7 +43,10 @@ def parse_order_line(line) -> Column:
     ``reason`` is null for a valid line, else the first failing check.
     Pieces after the third are ignored.
     """
-    pieces = comma_pieces(line)
+    return bound(comma_pieces(line), _order_fields)
+
+
+def _order_fields(pieces: Column) -> Column:
     n = F.size(pieces)
     user = F.get(pieces, 0)
     amount = F.get(pieces, 1)

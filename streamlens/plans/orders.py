@@ -62,9 +62,11 @@ RANKED_COLUMNS = ["window_start", "window_end", "rank", "user_id", "amt", "time"
 # ---------------------------------------------------------------- ingest
 
 def parse_orders(lines: DataFrame) -> DataFrame:
-    """Every delivery with its parsed fields and ``reason`` (null when valid)."""
-    p = lines.withColumn("_p", parse_order_line("line"))
-    return p.select("line_id", "received_at", "line", "_p.*")
+    """Every delivery with its parsed fields and ``reason`` (null when valid).
+
+    ``inline`` keeps Spark from parsing a line again for every filter and column that follows.
+    """
+    return lines.select("line_id", "received_at", "line", F.inline(F.array(parse_order_line("line"))))
 
 
 def typed_orders(parsed: DataFrame) -> DataFrame:

@@ -96,3 +96,8 @@ def test_arrival_lag_quantiles_within_rank_error(spark, odd_dir):
             lo = xs[max(1, math.floor((q - 0.01) * n)) - 1]
             hi = xs[min(n, math.ceil((q + 0.01) * n)) - 1]
             assert lo <= v <= hi
+
+
+def test_each_line_is_split_once(spark):
+    typed = orders.typed_orders(orders.parse_orders(lines_df(spark, SAMPLE)))
+    assert typed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
