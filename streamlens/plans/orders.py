@@ -203,10 +203,8 @@ def with_watermark_before(orders: DataFrame, sample: DataFrame | None = None,
     return out.drop("_event_ms")
 
 
-def judged_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = None,
-                 chunks: int | None = None) -> DataFrame:
-    """(delivery, window) pairs, and whether a watermark with ``delay_s`` drops them (``late``)."""
-    marked = with_watermark_before(orders, sample, chunks)
+def judged_windows(marked: DataFrame, delay_s: int) -> DataFrame:
+    """The windows of deliveries from :func:`with_watermark_before`; ``late`` ones are dropped with ``delay_s``."""
     marked = marked.withColumn("watermark_ms", F.col("max_before_ms") - F.lit(delay_s * 1000))
     windows = sliding_windows(marked, "event_seconds", WINDOW_SIZE_S, WINDOW_SLIDE_S)
     return windows.withColumn("late", F.coalesce(epoch_ms("window_end") <= F.col("watermark_ms"), F.lit(False)))
@@ -215,7 +213,7 @@ def judged_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = Non
 def late_pairs(orders: DataFrame, delay_s: int, sample: DataFrame | None = None,
                chunks: int | None = None) -> DataFrame:
     """(delivery, window) pairs a watermark with ``delay_s`` drops."""
-    return judged_pairs(orders, delay_s, sample, chunks).where("late").drop("late")
+    return judged_windows(with_watermark_before(orders, sample, chunks), delay_s).where("late").drop("late")
 
 
 def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,31 +225,40 @@ def late_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corrected_places(pairs: DataFrame) -> DataFrame:
-    """Top places that change once late orders count too, from :func:`judged_pairs`.
+    """Top places that change once late orders count too, from :func:`judged_windows`.
 
-    Only windows with a late order can change, so only these are ranked, without and with the late ones.
+    Only windows with a late order can change, so only these are summed up: once, for both totals of a buyer.
     """
-    late = pairs.where("late").select("window_start").distinct()
-    touched = written(pairs.join(late, "window_start", "left_semi"), "touched_windows")
-
-    def places(of: DataFrame, prefix: str) -> DataFrame:
-        return top_spenders(window_totals(of)).select(
-            "window_start", "rank", F.col("user_id").alias(f"{prefix}_user"), F.col("amt").alias(f"{prefix}_amt"))
-
-    both = places(touched.where("not late"), "published").join(
-        places(touched, "complete"), ["window_start", "rank"], "full_outer")
+    # Few bytes beside the pairs; once written, Spark can send them to all tasks instead of moving the pairs.
+    late = written(pairs.where("late").select("window_start").distinct(), "late_windows")
+    touched = pairs.join(late, "window_start", "left_semi")
+    totals = (touched.withColumn("on_time", F.when(~F.col("late"), F.col("amt_exact")))
+              .groupBy("window_start", "user_id")
+              .agg(exact_total("on_time").alias("published"), exact_total("amt_exact").alias("complete"),
+                   F.count_if(~F.col("late")).alias("orders_on_time")))
+    either = F.array(F.struct(F.lit(False).alias("complete"), F.col("published").alias("total")),
+                     F.struct(F.lit(True).alias("complete"), F.col("complete").alias("total")))
+    ranked = top_n_distinct(
+        totals.select("window_start", "user_id", "orders_on_time", F.inline(either))
+        .where("complete or orders_on_time > 0"),
+        ["window_start", "complete"], "total", TOP_N, holder=["user_id"])
+    ranked = ranked.withColumn("amt", total_as_double("total"))
+    places = ranked.groupBy("window_start", "rank").agg(
+        *[F.max(F.when(F.col("complete") == complete, F.col(value))).alias(f"{name}_{shown}")
+          for name, complete in (("published", False), ("complete", True))
+          for value, shown in (("user_id", "user"), ("amt", "amt"))])
     same = (F.col("published_user").eqNullSafe(F.col("complete_user"))
             & F.col("published_amt").eqNullSafe(F.col("complete_amt")))
-    return both.where(~same)
+    return places.where(~same)
 
 
 def top_two_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every published top-two place that late orders change, with who held it and who should have."""
     raw = load_table(spark, tables_dir, "order_lines")
-    pairs = written(judged_pairs(orders_table(spark, tables_dir), LONG_DELAY_S, sample=raw.select("received_at"))
-                    .select("window_start", "window_end", "user_id", "amt_exact", "event_seconds", "received_at",
-                            "line_id", "late"), "judged_pairs")
-    return corrected_places(pairs)
+    # Written per delivery; its windows are made again by each step that needs them.
+    marked = written(with_watermark_before(orders_table(spark, tables_dir), sample=raw.select("received_at"))
+                     .select("user_id", "amt_exact", "event_seconds", "max_before_ms"), "judged_orders")
+    return corrected_places(judged_windows(marked, LONG_DELAY_S))
 
 
 def late_under(delay_s: int) -> Column:

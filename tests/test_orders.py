@@ -98,6 +98,21 @@ def test_arrival_lag_quantiles_within_rank_error(spark, odd_dir):
             assert lo <= v <= hi
 
 
+def test_corrections_keep_one_row_per_delivery(spark, scratch_dir, monkeypatch):
+    """The order of c, made up like the others, comes after the watermark has closed its windows."""
+    start = int(T0.timestamp())
+    lines = [f"a,5,{start}", f"b,3,{start}", f"z,1,{start + 6000}", f"c,4,{start}"]
+    lines_df(spark, lines).write.parquet(f"{scratch_dir}/order_lines.parquet")
+    kept = []
+    write = orders.written
+    monkeypatch.setattr(orders, "written", lambda df, job: kept.append(write(df, job)) or kept[-1])
+    found = orders.top_two_corrections(spark, scratch_dir).collect()
+    assert sorted((int(r["window_start"].timestamp()) - start, *r[1:]) for r in found) == [
+        (-5, 2, "b", 3.0, "c", 4.0), (0, 2, "b", 3.0, "c", 4.0)]
+    late_windows = 2
+    assert sum(df.count() for df in kept) == len(lines) + late_windows
+
+
 def test_each_line_is_split_once(spark):
     typed = orders.typed_orders(orders.parse_orders(lines_df(spark, SAMPLE)))
     assert typed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
