@@ -12,6 +12,7 @@ import json
 import os
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,6 +26,7 @@ from streamlens.llm.tables import corpus_table
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 500_000
 CACHED_LENGTH = 40
+TEXTS_AT_ONCE = 500  # ids and decoded texts held at a time
 
 
 def printable_bytes() -> list[str]:
@@ -182,16 +184,28 @@ def decode(ids: Column, definition) -> Column:
     return texts(ids)
 
 
+def encoded_and_decoded(batches: Iterator[pd.Series], known: Vocabulary) -> Iterator[pd.DataFrame]:
+    """Ids and decoded texts of all batches, a few texts at a time.
+
+    Worker processes live on after a task, so the words remembered for it are dropped at its end.
+    """
+    try:
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                ids = [known.encode(t) for t in texts.iloc[start:start + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [known.decode(i) for i in ids]}, dtype=object)
+    finally:
+        known.known.clear()
+
+
 def with_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """Add ``token_ids`` and ``decoded`` to documents; columns of these names are replaced."""
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(folder))
 
     # One function for both: Spark would encode again for a decoder that follows.
     @F.pandas_udf("ids binary, decoded string")
-    def tokens(texts: pd.Series) -> pd.DataFrame:
-        known = vocabulary(definition.value)
-        ids = [known.encode(t) for t in texts]
-        return pd.DataFrame({"ids": ids, "decoded": [known.decode(i) for i in ids]}, dtype=object)
+    def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from encoded_and_decoded(batches, vocabulary(definition.value))
 
     both = docs.withColumn("decoded", tokens("text"))
     return both.withColumns({"token_ids": F.col("decoded.ids"), "decoded": F.col("decoded.decoded")})

@@ -4,11 +4,13 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from streamlens.llm.bpe import VOCABULARY, packed, read_vocabulary, token_digests, vocabulary
+from streamlens.llm.bpe import TEXTS_AT_ONCE, VOCABULARY, encoded_and_decoded, packed, read_vocabulary
+from streamlens.llm.bpe import token_digests, vocabulary
 
 TEXTS = [
     None, "", " ", "\n\t ", "Hello, World's  123", "it's we'll I'D they've", "ÀÉÎ Straße ὈΔΥΣΣΕΎΣ ΣΑΣ İstanbul",
@@ -53,3 +55,11 @@ def test_digests_of_a_table(spark):
                          hashlib.sha256(decoded.encode()).hexdigest()))
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
     assert token_digests(docs.limit(0)).count() == 0
+
+
+def test_a_worker_holds_few_texts_and_forgets_words_after_a_task():
+    own = vocabulary(read_vocabulary())
+    texts = [f"text {i}" for i in range(2 * TEXTS_AT_ONCE + 1)]
+    frames = list(encoded_and_decoded(iter([pd.Series(texts), pd.Series(TEXTS, dtype=object)]), own))
+    assert max(map(len, frames)) <= TEXTS_AT_ONCE and not own.known
+    assert [i for f in frames for i in f["ids"]] == [own.encode(t) for t in texts + TEXTS]
