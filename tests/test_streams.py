@@ -143,6 +143,22 @@ def test_sample_orders_top_two_from_stream(spark, scratch_dir):
     assert len(got) == 8
 
 
+def test_a_batch_is_let_go_of_before_its_windows_close(spark, scratch_dir):
+    held = []
+
+    def finish(pairs):
+        held.append(parsed.storageLevel.useMemory)
+        return orders._finish_totals(pairs)
+
+    handler = orders.OrderWindowsHandler(spark, scratch_dir, 5, finish, orders.batch.TOTALS_SCHEMA)
+    lines = [(i + 1, at(i), line) for i, line in enumerate(SAMPLE)]
+    parsed = orders.batch.parse_orders(spark.createDataFrame(lines, SCHEMAS["order_lines"]))
+    handler(parsed, 0)
+    assert held == [False]
+    # The latest order is of second 13, so only the window that ends with second 5 has closed.
+    assert sorted((r.user_id, r.amt) for r in handler.windows.result().collect()) == [("ann", 5), ("bob", 5), ("cat", 3)]
+
+
 def test_resume_equals_uninterrupted_run(spark, sf001, scratch_dir):
     whole = orders.top_spenders_resume(spark, sf001, folder(scratch_dir, "resume"), slices=5, stop_after=2)
     assert_matches_sql(whole, orders_sql.TOP_SPENDERS_STREAM, sf001)
